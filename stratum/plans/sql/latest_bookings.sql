@@ -1,0 +1,8 @@
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY booking_id
+    ORDER BY created_at DESC, listing_id DESC NULLS LAST, booking_date DESC NULLS LAST,
+             nights_booked DESC NULLS LAST, booking_amount DESC NULLS LAST,
+             cleaning_fee DESC NULLS LAST, service_fee DESC NULLS LAST,
+             booking_status DESC NULLS LAST) AS rn
+  FROM booking_records) WHERE rn = 1

@@ -1,0 +1,6 @@
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY host_id
+    ORDER BY created_at DESC, host_name DESC NULLS LAST, host_since DESC NULLS LAST,
+             is_superhost DESC NULLS LAST, response_rate DESC NULLS LAST) AS rn
+  FROM host_records) WHERE rn = 1

@@ -1,0 +1,8 @@
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY listing_id
+    ORDER BY created_at DESC, host_id DESC NULLS LAST, property_type DESC NULLS LAST,
+             room_type DESC NULLS LAST, city DESC NULLS LAST, country DESC NULLS LAST,
+             accommodates DESC NULLS LAST, bedrooms DESC NULLS LAST, bathrooms DESC NULLS LAST,
+             price_per_night DESC NULLS LAST) AS rn
+  FROM listing_records) WHERE rn = 1
