@@ -27,6 +27,10 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
+    def path_exists(self, path: str) -> bool:
+        """Whether a file or folder exists, on whatever file system holds it."""
+        return self._exists(path)
+
     def _exists(self, path: str) -> bool:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
