@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratum.functions.expressions import DEFAULT_FLOOR, ts_literal
 from stratum.operators.history import scd2_merge
@@ -59,6 +60,17 @@ def snapshot_name(e: Entity) -> str:
 FACT = "fact"
 MART = "obt"
 CHECK_REPORT = "check_report"
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("gate", T.StringType()),
+        T.StructField("rule_id", T.LongType()),
+        T.StructField("check_name", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("failures", T.LongType()),
+    ]
+)
 
 
 def _max_of(df: DataFrame | None, column: str):
@@ -92,7 +104,7 @@ class Refresh:
         source_checks: Iterable[Check] = (),
         model_checks: Iterable[Check] = (),
         entities: Iterable[Entity] = ENTITIES,
-        parallelism: int = 3,
+        parallelism: int = 4,
     ):
         self.spark = spark
         self.wh = warehouse
@@ -111,6 +123,15 @@ class Refresh:
             self._raw_times[e.name] = sorted(r[0] for r in rows if r[0] is not None)
         return self._raw_times[e.name]
 
+    def set_raw(self, e: Entity, df: DataFrame, new_load_times: list) -> None:
+        """Replace an entity's raw log (after the load stage appended to it) and note its new load times."""
+        self.raw[e.name] = df
+        times = self._raw_times.setdefault(e.name, [])
+        for t in new_load_times:
+            if t not in times:
+                times.append(t)
+        times.sort()
+
     def raw_appended(self, e: Entity, load_ts: dt.datetime) -> None:
         """Tell the refresh that the load stage just stamped rows with ``load_ts``."""
         times = self._raw_times.setdefault(e.name, [])
@@ -126,6 +147,11 @@ class Refresh:
             self._marks[name] = None if target is None else (_max_of(target, column) or DEFAULT_FLOOR)
         return self._marks[name]
 
+    def _steps(self, steps, res: "RunResult") -> None:
+        """Run independent stages concurrently; record the tables they wrote."""
+        outcomes = self._each(lambda step: step[1](), steps)
+        res.written.extend(name for (name, _), wrote in zip(steps, outcomes) if wrote)
+
     def _each(self, fn, items):
         if self.parallelism <= 1 or len(items) <= 1:
             return [fn(i) for i in items]
@@ -137,11 +163,11 @@ class Refresh:
         return self.raw[e.name].where(F.col("created_at") <= ts_literal(load_ts))
 
     def _record(self, run_id: int, gate: str, report: DataFrame) -> list:
-        """Append a gate's report to the check report; return its (small) rows."""
-        tagged = report.select(F.lit(run_id).cast("bigint").alias("run_id"), F.lit(gate).alias("gate"), *report.columns)
-        self.wh.append(CHECK_REPORT, tagged)
-        stored = self.wh.read(CHECK_REPORT)
-        return [r.asDict() for r in stored.where((F.col("run_id") == run_id) & (F.col("gate") == gate)).collect()]
+        """Evaluate a gate's report (a handful of rows), append it to the check report, return it."""
+        rows = [r.asDict() for r in report.collect()]
+        stored = [(run_id, gate, r["rule_id"], r["check_name"], r["table_name"], r["column_name"], r["failures"]) for r in rows]
+        self.wh.append(CHECK_REPORT, self.spark.createDataFrame(stored, REPORT_SCHEMA))
+        return [dict(zip(REPORT_SCHEMA.fieldNames(), t)) for t in stored]
 
     def source_gate(self, run_id: int, load_ts: dt.datetime) -> list:
         tables = {e.raw_table: self.visible_raw(e, load_ts) for e in ENTITIES}
@@ -281,23 +307,25 @@ class Refresh:
                 res.written.append(silver_name(e))
         if done("silver"):
             return res
-        for e, wrote in zip(self.entities, self._each(self.dimension, self.entities)):
-            if wrote:
-                res.written.append(dim_name(e))
+        whole_model = len(self.entities) == len(ENTITIES)
+        if stop_after == "dimensions" or not whole_model:
+            steps = [(dim_name(e), lambda e=e: self.dimension(e)) for e in self.entities]
+        else:
+            steps = [(dim_name(e), lambda e=e: self.dimension(e)) for e in self.entities] + [(FACT, self.fact)]
+        self._steps(steps, res)
         if done("dimensions"):
             return res
-        whole_model = len(self.entities) == len(ENTITIES)
-        if whole_model and self.fact():
-            res.written.append(FACT)
         if done("fact"):
             return res
-        if whole_model and self.mart():
-            res.written.append(MART)
+        if stop_after == "mart" or not whole_model:
+            steps = [(MART, self.mart)] if whole_model else []
+        else:
+            steps = [(MART, self.mart)] + [(snapshot_name(e), lambda e=e: self.snapshot(e)) for e in self.entities]
+        if not whole_model:
+            steps += [(snapshot_name(e), lambda e=e: self.snapshot(e)) for e in self.entities]
+        self._steps(steps, res)
         if done("mart"):
             return res
-        for e, wrote in zip(self.entities, self._each(self.snapshot, self.entities)):
-            if wrote:
-                res.written.append(snapshot_name(e))
         if done("snapshots"):
             return res
         if self.model_checks and whole_model:
