@@ -145,13 +145,13 @@ def fact_lineage(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) ->
     """
     latest = current_rows(bookings, BOOKINGS)
     latest = silver_bookings(latest)
-    listing_versions = latest_per_key(
-        listings.select("listing_id", "created_at", "price_per_night", "host_id"),
-        ["listing_id", "created_at"],
-    ).withColumn("matched_listing_id", F.col("listing_id"))
-    host_versions = latest_per_key(
-        hosts.select("host_id", "created_at", "response_rate"), ["host_id", "created_at"]
-    ).withColumn("matched_host_id", F.col("host_id"))
+    # Versions are chosen on whole rows (ties broken in table order), then projected.
+    listing_versions = latest_per_key(listings, ["listing_id", "created_at"]).select(
+        "listing_id", "created_at", "price_per_night", "host_id", F.col("listing_id").alias("matched_listing_id")
+    )
+    host_versions = latest_per_key(hosts, ["host_id", "created_at"]).select(
+        "host_id", "created_at", "response_rate", F.col("host_id").alias("matched_host_id")
+    )
     with_listing = as_of_join(
         latest,
         listing_versions,
