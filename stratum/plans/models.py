@@ -141,10 +141,13 @@ def fact_lineage(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) ->
 
     Each booking is taken at its latest delivery R and joined to the listing as
     of R (its latest row with created_at <= R) and to that listing's host as
-    of R, with the as-of join of :mod:`stratum.operators.asof`.
+    of R.  Both lookups are resolved on the distinct (listing_id, R) pairs,
+    whose number is bounded by listings times load runs, and the answer is
+    joined back to the bookings once on that pair, which also spreads a hot
+    listing over its load times.  The booking's date and status are carried
+    along for the mart.
     """
-    latest = current_rows(bookings, BOOKINGS)
-    latest = silver_bookings(latest)
+    latest = silver_bookings(current_rows(bookings, BOOKINGS))
     # Versions are chosen on whole rows (ties broken in table order), then projected.
     listing_versions = latest_per_key(listings, ["listing_id", "created_at"]).select(
         "listing_id", "created_at", "price_per_night", "host_id", F.col("listing_id").alias("matched_listing_id")
@@ -152,8 +155,9 @@ def fact_lineage(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) ->
     host_versions = latest_per_key(hosts, ["host_id", "created_at"]).select(
         "host_id", "created_at", "response_rate", F.col("host_id").alias("matched_host_id")
     )
+    pairs = latest.select("listing_id", "created_at").where(F.col("listing_id").isNotNull()).distinct()
     with_listing = as_of_join(
-        latest,
+        pairs,
         listing_versions,
         "listing_id",
         "created_at",
@@ -162,7 +166,7 @@ def fact_lineage(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) ->
         ["matched_listing_id", "price_per_night", "host_id"],
         prefix="l_",
     )
-    with_host = as_of_join(
+    resolved = as_of_join(
         with_listing,
         host_versions,
         "l_host_id",
@@ -171,8 +175,18 @@ def fact_lineage(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) ->
         "created_at",
         ["matched_host_id", "response_rate"],
         prefix="h_",
+    ).select(
+        F.col("listing_id").alias("_p_listing_id"),
+        F.col("created_at").alias("_p_created_at"),
+        "l_matched_listing_id",
+        "l_price_per_night",
+        "l_host_id",
+        "h_matched_host_id",
+        "h_response_rate",
     )
-    return with_host.select(
+    cond = (latest["listing_id"] == resolved["_p_listing_id"]) & (latest["created_at"] == resolved["_p_created_at"])
+    joined = latest.join(resolved, cond, "left")
+    return joined.select(
         "booking_id",
         "total_booking_amount",
         "created_at",
@@ -182,6 +196,8 @@ def fact_lineage(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) ->
         F.col("h_response_rate").alias("response_rate"),
         F.col("listing_id").alias("requested_listing_id"),
         F.col("l_host_id").alias("listing_host_id"),
+        "booking_date",
+        "booking_status",
     )
 
 
@@ -287,12 +303,25 @@ def obt(fact: DataFrame, d_bookings: DataFrame, d_listings: DataFrame, d_hosts:
 
 
 def obt_from_logs(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
-    fact = fact_from_logs(bookings, listings, hosts)
-    return obt(
-        fact,
-        dimension_from_log(bookings, BOOKINGS),
-        dimension_from_log(listings, LISTINGS),
-        dimension_from_log(hosts, HOSTS),
+    """The mart over whole logs.
+
+    With every run complete, a booking's fact row and its booking dimension
+    row come from the same latest booking row, so the booking attributes are
+    carried through the fact build instead of joined back; only the listing
+    and host dimensions are joined.
+    """
+    traced = fact_lineage(bookings, listings, hosts).withColumn("booking_created_at", F.col("created_at"))
+    fact = traced.select(*FACT_COLUMNS, "booking_date", "booking_status", "booking_created_at")
+    f = fact.alias("f")
+    dl = dimension_from_log(listings, LISTINGS).alias("dl")
+    dh = dimension_from_log(hosts, HOSTS).alias("dh")
+    joined = f.join(dl, F.col("f.listing_id") == F.col("dl.listing_id"), "left").join(
+        dh, F.col("f.host_id") == F.col("dh.host_id"), "left"
+    )
+    fact_side = set(FACT_COLUMNS) | {"booking_date", "booking_status", "booking_created_at"}
+    host_side = {"host_name", "host_since", "is_superhost", "response_rate_quality", "hosts_created_at"}
+    return joined.select(
+        *[F.col(f"{'f' if c in fact_side else 'dh' if c in host_side else 'dl'}.{c}").alias(c) for c in OBT_COLUMNS]
     )
 
 
