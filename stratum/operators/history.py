@@ -93,17 +93,3 @@ def as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
     """Each key as it stood at ``at``: versions with valid_from <= at < valid_to."""
     t = ts_literal(at)
     return history.where((F.col("valid_from") <= t) & (t < F.col("valid_to")))
-
-
-def version_changes(versions: DataFrame, key: str, column: str, time_col: str = "valid_from") -> DataFrame:
-    """Pairs of consecutive versions of a key with the previous value of ``column``.
-
-    Adds ``prev_<column>`` and ``prev_<time_col>``; the first version has NULLs.
-    """
-    w = Window.partitionBy(key).orderBy(time_col)
-    return versions.select(
-        "*",
-        F.lag(column).over(w).alias(f"prev_{column}"),
-        F.lag(time_col).over(w).alias(f"prev_{time_col}"),
-        F.row_number().over(w).alias("version_no"),
-    )

@@ -122,12 +122,3 @@ def upsert_newest(
     if target is None:
         return latest_per_key(delta, key, order_col)
     return latest_per_key(target.unionByName(delta.select(*target.columns)), key, order_col)
-
-
-def distinct_load_times(df: DataFrame, column: str = "created_at") -> list:
-    """The distinct load times of a log, ascending: the runs that delivered it.
-
-    The number of runs is bounded by the schedule (one per hour), not by data
-    volume, so this small list may be brought to the driver.
-    """
-    return [r[0] for r in df.select(column).distinct().orderBy(column).collect()]

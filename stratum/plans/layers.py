@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.functions.expressions import DEFAULT_FLOOR, clean_text, price_tag
+from stratum.functions.expressions import DEFAULT_FLOOR, clean_text
 from stratum.operators.incremental import hwm_filter, latest_per_key, upsert
 from stratum.plans import models as M
 from stratum.plans.pipeline import Refresh, dim_name, silver_name
@@ -188,7 +188,3 @@ def clean_listing_text(spark: SparkSession, folder: str) -> DataFrame:
     listings = read_raw(spark, folder, LISTINGS)
     text = {"property_type", "room_type", "city", "country"}
     return listings.select(*[clean_text(c).alias(c) if c in text else F.col(c) for c in listings.columns])
-
-
-def silver_listings_tagged(listings: DataFrame) -> DataFrame:
-    return listings.withColumn("price_per_night_tag", price_tag("price_per_night"))

@@ -132,13 +132,6 @@ class Refresh:
                 times.append(t)
         times.sort()
 
-    def raw_appended(self, e: Entity, load_ts: dt.datetime) -> None:
-        """Tell the refresh that the load stage just stamped rows with ``load_ts``."""
-        times = self._raw_times.setdefault(e.name, [])
-        if load_ts not in times:
-            times.append(load_ts)
-            times.sort()
-
     # ------------------------------------------------------------ marks
     def mark(self, name: str, column: str = "created_at"):
         """Largest load time in a stored table (None when the table does not exist)."""

@@ -6,23 +6,12 @@ step, so hot cities, listings or hosts are pre-reduced before the shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.expressions import (
-    is_cancelled,
-    is_confirmed,
-    iso_day_of_week,
-    month_start,
-    normalized_status,
-    price_tag,
-    response_rate_quality,
-    total_booking_amount,
-    ts_literal,
-)
+from stratum.functions.expressions import is_cancelled, is_confirmed, iso_day_of_week, month_start
 from stratum.operators.history import as_of
 from stratum.operators.incremental import latest_per_key
 from stratum.plans import models as M
