@@ -340,3 +340,14 @@ SELECT g.run_id, g.entity, count(f.file_path) AS file_count, coalesce(sum(f.data
        count(f.file_path) > 0 AS ready
 FROM grid g LEFT JOIN files f ON f.entity = g.entity AND f.landed_at <= g.load_ts AND (g.prev_ts IS NULL OR f.landed_at > g.prev_ts)
 GROUP BY g.run_id, g.entity"""
+
+# Gross amount and live (not cancelled) bookings after each run: the latest row of every
+# booking delivered at or before that run's load time, summed.
+BOOKED_AMOUNT_BY_RUN = f"""WITH {BOOKING_VERSIONS_CTE}
+SELECT r.run_id, r.load_ts,
+       count_if(NOT {CANCELLED.replace('booking_status', 'v.booking_status')})::BIGINT AS live_bookings,
+       coalesce(sum(CASE WHEN NOT {CANCELLED.replace('booking_status', 'v.booking_status')}
+                         THEN coalesce(v.nights_booked * v.booking_amount + v.service_fee + v.cleaning_fee, 0) ELSE 0 END), 0)::BIGINT AS gross_amount
+FROM load_runs r LEFT JOIN booking_versions v
+  ON v.created_at <= r.load_ts AND (v.next_from IS NULL OR r.load_ts < v.next_from)
+GROUP BY r.run_id, r.load_ts"""

@@ -386,3 +386,45 @@ def bookings_as_of(spark: SparkSession, folder: str, run_id: int = 36) -> DataFr
         "is_superhost",
         "response_rate_quality",
     )
+
+
+def booked_amount_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross booking amount (not cancelled) and live bookings as they stood after each run.
+
+    Every booking version contributes its amount from the run that loaded it
+    until the run that replaced it.  Instead of joining versions to every run
+    they span, each version adds ``+amount`` at its first run and ``-amount``
+    at the run of the next version; a running sum over the schedule (one row
+    per hourly run) turns the per-run deltas into totals.  The work is one
+    pass over the versions plus a window over the schedule.
+    """
+    runs = read_table(spark, folder, "load_runs").select("run_id", "load_ts")
+    v = _versions(spark, folder, BOOKINGS).select(
+        "valid_from",
+        "valid_to",
+        F.when(~is_cancelled(), F.coalesce("total_booking_amount", F.lit(0))).otherwise(F.lit(0)).alias("_amount"),
+        F.when(~is_cancelled(), F.lit(1)).otherwise(F.lit(0)).alias("_live"),
+    )
+    starts = v.select(F.col("valid_from").alias("at"), "_amount", "_live")
+    ends = v.where(F.col("valid_to") < F.lit("9999-12-31").cast("timestamp_ntz")).select(
+        F.col("valid_to").alias("at"), (-F.col("_amount")).alias("_amount"), (-F.col("_live")).alias("_live")
+    )
+    per_time = starts.unionByName(ends).groupBy("at").agg(F.sum("_amount").alias("d_amount"), F.sum("_live").alias("d_live"))
+    # Each change takes effect at the first run whose load time is at or after it.
+    w_prev = Window.orderBy("run_id")
+    windows = runs.select("run_id", "load_ts", F.lag("load_ts").over(w_prev).alias("prev_ts"))
+    placed = per_time.join(
+        F.broadcast(windows),
+        (F.col("at") <= F.col("load_ts")) & (F.col("prev_ts").isNull() | (F.col("at") > F.col("prev_ts"))),
+    )
+    per_run = placed.groupBy("run_id").agg(F.sum("d_amount").alias("d_amount"), F.sum("d_live").alias("d_live"))
+    running = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        runs.join(per_run, "run_id", "left")
+        .select(
+            "run_id",
+            "load_ts",
+            F.sum(F.coalesce("d_live", F.lit(0))).over(running).cast("bigint").alias("live_bookings"),
+            F.sum(F.coalesce("d_amount", F.lit(0))).over(running).cast("bigint").alias("gross_amount"),
+        )
+    )
