@@ -17,6 +17,7 @@ from stratum.operators.incremental import latest_per_key
 from stratum.plans import models as M
 from stratum.plans.layers import raw_logs, run_load_ts
 from stratum.schemas import BOOKINGS, ENTITIES, HOSTS, LISTINGS
+from stratum.session import checkpoint_root
 from stratum.sources.tables import read_raw, read_table
 
 # Buckets of the delay between a booking's date and the load that delivered it, in days.
@@ -324,7 +325,8 @@ def approx_listings_per_city(spark: SparkSession, folder: str, rsd: float = 0.01
     in that second, small shuffle, so large cities never ship their listing
     ids.
     """
-    m = mart(spark, folder)
+    checkpoint_root(spark)
+    m = mart(spark, folder).select("city", "listing_id").checkpoint()
     approx = m.groupBy("city").agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("listing_id", rsd).alias("approx_listings")
     )

@@ -4,7 +4,7 @@ import datetime as dt
 import re
 
 import pytest
-from csv_reference import read_value, split_line
+from csv_by_hand import read_value, split_line
 from pyspark.sql import functions as F
 
 from stratum.functions.csv import line_values
@@ -34,7 +34,7 @@ def test_dialect_edge_cases(spark):
     assert got == [split_line(s) for s in lines]
 
 
-def test_split_matches_reference_reader_on_all_landing_lines(spark, data_root):
+def test_split_matches_independent_reader_on_all_landing_lines(spark, data_root):
     for scale in ("sf0.01", "odd"):
         lines = spark.read.parquet(f"{data_root}/{scale}/landing_lines.parquet")
         got = {(r.file_path, r.line_no): r.v for r in lines.select("file_path", "line_no", line_values(F.col("line_text")).alias("v")).collect()}
@@ -74,7 +74,7 @@ def test_load_is_all_or_nothing(spark):
     assert wh.read("host_records").count() == 0
 
 
-def _reference_batch_rows(lines_rows, entity, pattern):
+def _expected_batch_rows(lines_rows, entity, pattern):
     out, bad = [], False
     for r in lines_rows:
         if r.line_no == 1 or not re.fullmatch(pattern, r.file_path):
@@ -90,10 +90,10 @@ def _reference_batch_rows(lines_rows, entity, pattern):
 
 
 @pytest.mark.parametrize("entity", ENTITIES, ids=lambda e: e.name)
-def test_batch_load_matches_reference_reader(spark, data_root, entity):
+def test_batch_load_matches_independent_reader(spark, data_root, entity):
     folder = f"{data_root}/sf0.01"
     lines = spark.read.parquet(f"{folder}/landing_lines.parquet").collect()
-    expected, bad = _reference_batch_rows(lines, entity, LD.batch_pattern(entity)[1:-1])
+    expected, bad = _expected_batch_rows(lines, entity, LD.batch_pattern(entity)[1:-1])
     got = ingest._batch_load(spark, folder, entity)
     cols = [c for c in entity.columns if c != "created_at"]
     actual = sorted((tuple(r[c] for c in cols) for r in got.collect()), key=repr)
@@ -101,7 +101,7 @@ def test_batch_load_matches_reference_reader(spark, data_root, entity):
     assert got.where(F.col("created_at") != F.lit(ingest.BATCH_LOAD_TS)).count() == 0
 
 
-def test_bad_value_report_matches_reference_reader(spark, data_root):
+def test_bad_value_report_matches_independent_reader(spark, data_root):
     folder = f"{data_root}/odd"
     lines = spark.read.parquet(f"{folder}/landing_lines.parquet").collect()
     expected = set()
