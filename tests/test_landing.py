@@ -149,3 +149,26 @@ def test_named_file_is_the_earliest_listing_file(spark, data_root):
     name = first.groupBy("file_path").agg(F.min("landed_at").alias("t")).orderBy("t", "file_path").first().file_path
     assert got.count() == files.where(F.col("file_path") == name).first().lines - 1
     assert LISTINGS.columns == got.columns
+
+
+def test_landing_file_audit_matches_independent_reader(spark, data_root):
+    folder = f"{data_root}/odd"
+    lines = spark.read.parquet(f"{folder}/landing_lines.parquet").collect()
+    by_file: dict = {}
+    for r in lines:
+        by_file.setdefault(r.file_path, []).append(r)
+    expected = set()
+    for path, rows in by_file.items():
+        entity = next((e for e in ENTITIES if re.fullmatch(LD.stream_pattern(e)[1:-1], path)), None)
+        batch = any(re.fullmatch(LD.batch_pattern(e)[1:-1], path) for e in ENTITIES)
+        data = [r for r in rows if r.line_no > 1]
+        bad = 0
+        if entity is not None:
+            for r in data:
+                fields = split_line(r.line_text)
+                bad += sum(not read_value(fields[i] if i < len(fields) else None, k)[0] for i, k in enumerate(kinds(entity)))
+        stream_rows = len(data) if entity is not None and bad == 0 else 0
+        landed = min(r.landed_at for r in rows)
+        expected.add((path, entity.name if entity else None, batch, len(data), bad, stream_rows, landed))
+    got = {tuple(r) for r in ingest.landing_file_audit(spark, folder).collect()}
+    assert got == expected
