@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 from stratum.functions.expressions import DEFAULT_FLOOR, ts_literal
 from stratum.operators.history import scd2_merge
 from stratum.operators.incremental import latest_per_key, upsert
-from stratum.operators.quality import Check, run_checks
+from stratum.operators.quality import NULL_CHECKS, Check, run_checks
 from stratum.plans import models as M
 from stratum.schemas import BOOKINGS, ENTITIES, HOSTS, LISTINGS, Entity
 from stratum.sources.warehouse import Warehouse
@@ -115,6 +116,8 @@ class Refresh:
         self.parallelism = parallelism
         self._marks: dict[str, object] = {}
         self._raw_times: dict[str, list] = {}
+        self._gate_counts: dict[tuple, int] = {}
+        self._gate_ts = None
 
     def raw_load_times(self, e: Entity) -> list:
         """Distinct load times in a raw log, read once: one per run that delivered rows."""
@@ -163,8 +166,46 @@ class Refresh:
         return [dict(zip(REPORT_SCHEMA.fieldNames(), t)) for t in stored]
 
     def source_gate(self, run_id: int, load_ts: dt.datetime) -> list:
-        tables = {e.raw_table: self.visible_raw(e, load_ts) for e in ENTITIES}
-        return self._record(run_id, "source", run_checks(self.source_checks, tables))
+        """Source checks over the raw rows loaded up to ``load_ts``.
+
+        NULL-key and emptiness checks are sums over rows, and the raw logs
+        only grow with rows stamped at their load time, so each run counts
+        just the rows loaded since the previous gate (a load-time range the
+        scan prunes by) and adds them to the running totals.  Other check
+        types are evaluated over the whole visible tables.
+        """
+        additive = all(c.check_type in (*NULL_CHECKS, "not_empty") for c in self.source_checks)
+        if not additive:
+            tables = {e.raw_table: self.visible_raw(e, load_ts) for e in ENTITIES}
+            return self._record(run_id, "source", run_checks(self.source_checks, tables))
+        since = self._gate_ts
+        parts = []
+        for e in ENTITIES:
+            delta = self.visible_raw(e, load_ts)
+            if since is not None:
+                delta = delta.where(F.col("created_at") > ts_literal(since))
+            columns = sorted({c.column_name for c in self.source_checks if c.table_name == e.raw_table and c.column_name})
+            aggs = [F.count(F.lit(1)).alias("rows")] + [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns]
+            counted = delta.agg(*aggs)
+            pairs = [F.struct(F.lit("rows").alias("what"), F.col("rows").alias("n"))] + [
+                F.struct(F.lit(f"null_{c}").alias("what"), F.col(f"null_{c}").alias("n")) for c in columns
+            ]
+            parts.append(counted.select(F.lit(e.raw_table).alias("table_name"), F.inline(F.array(*pairs))))
+        for r in reduce(DataFrame.unionByName, parts).collect():
+            key = (r["table_name"], r["what"])
+            self._gate_counts[key] = self._gate_counts.get(key, 0) + r["n"]
+        self._gate_ts = load_ts if since is None or load_ts > since else since
+        rows = []
+        for c in self.source_checks:
+            if c.check_type == "not_empty":
+                failures = 1 if self._gate_counts.get((c.table_name, "rows"), 0) == 0 else 0
+            else:
+                failures = self._gate_counts.get((c.table_name, f"null_{c.column_name}"), 0)
+            rows.append((c.rule_id, c.check_type, c.table_name, c.column_name, failures))
+        report = self.spark.createDataFrame(
+            rows, "rule_id bigint, check_name string, table_name string, column_name string, failures bigint"
+        )
+        return self._record(run_id, "source", report)
 
     def skipped_model_gate(self, run_id: int) -> list:
         """Model checks of a run whose models were skipped: failures unknown (NULL)."""

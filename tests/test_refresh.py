@@ -76,3 +76,20 @@ def test_restart_after_stop_joins_as_of_the_catch_up_run(spark, data_root):
         row = got.loc[bid]
         assert (pd.isna(row["listing_id"]) if lst is None else row["listing_id"] == lst["listing_id"]), bid
         assert (pd.isna(row["host_id"]) if hst is None else row["host_id"] == hst["host_id"]), bid
+
+
+def test_source_gate_totals_equal_whole_table_counts_at_every_run(spark, data_root):
+    raw, runs = _setup(spark, data_root)
+    checks = [Check("source_not_null", e.raw_table, e.key, rule_id=i) for i, e in enumerate(ENTITIES)] + [
+        Check("not_empty", e.raw_table, rule_id=10 + i) for i, e in enumerate(ENTITIES)
+    ]
+    # Made-up NULL keys so the null counts are not all zero.
+    hosts = raw["hosts"].unionByName(raw["hosts"].limit(3).withColumn("host_id", F.lit(None).cast("bigint")))
+    raw = dict(raw, hosts=hosts)
+    refresh = Refresh(spark, Warehouse(spark, scratch_path(spark, "test_gate")), raw, source_checks=checks)
+    for r in runs[:5]:
+        got = {c["rule_id"]: c["failures"] for c in refresh.source_gate(r.run_id, r.load_ts)}
+        for i, e in enumerate(ENTITIES):
+            visible = raw[e.name].where(F.col("created_at") <= F.lit(r.load_ts))
+            assert got[i] == visible.where(F.col(e.key).isNull()).count()
+            assert got[10 + i] == (1 if visible.count() == 0 else 0)
