@@ -93,3 +93,30 @@ def test_source_gate_totals_equal_whole_table_counts_at_every_run(spark, data_ro
             visible = raw[e.name].where(F.col("created_at") <= F.lit(r.load_ts))
             assert got[i] == visible.where(F.col(e.key).isNull()).count()
             assert got[10 + i] == (1 if visible.count() == 0 else 0)
+
+
+def test_check_report_matches_gate_sql_over_rows_visible_at_each_run(spark, data_root):
+    import duckdb
+
+    from stratum.operators.quality import checks_from_rules
+    from stratum.plans import reference_sql as R
+    from stratum.plans.pipeline import CHECK_REPORT
+
+    path = f"{data_root}/sf0.001"
+    raw, runs = _setup(spark, data_root)
+    rules = spark.read.parquet(f"{path}/quality_rules.parquet")
+    wh = Warehouse(spark, scratch_path(spark, "test_report"))
+    refresh = Refresh(spark, wh, raw, checks_from_rules(rules, "source"), checks_from_rules(rules, "model"))
+    chosen = runs[:6]
+    for r in chosen:
+        refresh.run(r.run_id, r.load_ts)
+    report = {(x.run_id, x.check_name, x.table_name, x.column_name): x.failures for x in wh.read(CHECK_REPORT).collect()}
+    for r in chosen:
+        con = duckdb.connect()
+        for t in ("host_records", "listing_records", "booking_records"):
+            con.execute(
+                f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet') WHERE created_at <= TIMESTAMP '{r.load_ts}'"
+            )
+        for sql in (R.SOURCE_GATE, R.MODEL_GATE):
+            for check, table, column, failures in con.execute(sql).fetchall():
+                assert report[(r.run_id, check, table, column)] == failures, (r.run_id, check, table, column)
