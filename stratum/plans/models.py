@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stratum.functions.expressions import price_tag, response_rate_quality, total_booking_amount
 from stratum.operators.asof import as_of_join
 from stratum.operators.history import versions_from_log
+from stratum.operators.joins import left_join_spreading_nulls
 from stratum.operators.incremental import latest_per_key
 from stratum.schemas import BOOKINGS, HOSTS, LISTINGS, Entity
 
@@ -184,8 +185,9 @@ def fact_lineage(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) ->
         "h_matched_host_id",
         "h_response_rate",
     )
-    cond = (latest["listing_id"] == resolved["_p_listing_id"]) & (latest["created_at"] == resolved["_p_created_at"])
-    joined = latest.join(resolved, cond, "left")
+    joined = left_join_spreading_nulls(
+        latest, resolved, [("listing_id", "_p_listing_id"), ("created_at", "_p_created_at")], ["booking_id"]
+    )
     return joined.select(
         "booking_id",
         "total_booking_amount",
@@ -217,7 +219,6 @@ def fact_from_current(bookings_delta: DataFrame, listings_now: DataFrame, hosts_
     side and the host id from the host side, so an unknown listing or host
     leaves its ids NULL instead of keeping the booking's.
     """
-    b = bookings_delta.alias("b")
     listing_side = listings_now.select(
         F.col("listing_id").alias("l_listing_id"),
         F.col("price_per_night").alias("l_price_per_night"),
@@ -226,13 +227,12 @@ def fact_from_current(bookings_delta: DataFrame, listings_now: DataFrame, hosts_
     host_side = hosts_now.select(
         F.col("host_id").alias("h_host_id"), F.col("response_rate").alias("h_response_rate")
     )
-    joined = b.join(listing_side, F.col("b.listing_id") == F.col("l_listing_id"), "left").join(
-        host_side, F.col("l_host_id") == F.col("h_host_id"), "left"
-    )
+    with_listing = left_join_spreading_nulls(bookings_delta, listing_side, [("listing_id", "l_listing_id")], ["booking_id"])
+    joined = left_join_spreading_nulls(with_listing, host_side, [("l_host_id", "h_host_id")], ["booking_id"])
     return joined.select(
-        F.col("b.booking_id").alias("booking_id"),
-        F.col("b.total_booking_amount").alias("total_booking_amount"),
-        F.col("b.created_at").alias("created_at"),
+        "booking_id",
+        "total_booking_amount",
+        "created_at",
         F.col("l_listing_id").alias("listing_id"),
         F.col("l_price_per_night").alias("price_per_night"),
         F.col("h_host_id").alias("host_id"),
@@ -274,15 +274,12 @@ def obt(fact: DataFrame, d_bookings: DataFrame, d_listings: DataFrame, d_hosts:
     Join strategy is left to adaptive execution: a dimension small enough at
     run time is broadcast, otherwise sort-merge with skewed partitions split.
     """
-    f = fact.alias("f")
-    db = d_bookings.alias("db")
-    dl = d_listings.alias("dl")
-    dh = d_hosts.alias("dh")
-    joined = (
-        f.join(db, F.col("f.booking_id") == F.col("db.booking_id"), "left")
-        .join(dl, F.col("f.listing_id") == F.col("dl.listing_id"), "left")
-        .join(dh, F.col("f.host_id") == F.col("dh.host_id"), "left")
-    )
+    db = d_bookings.select(*[F.col(c).alias(f"db_{c}") for c in d_bookings.columns])
+    dl = d_listings.select(*[F.col(c).alias(f"dl_{c}") for c in d_listings.columns])
+    dh = d_hosts.select(*[F.col(c).alias(f"dh_{c}") for c in d_hosts.columns])
+    joined = fact.join(db, fact["booking_id"] == db["db_booking_id"], "left")
+    joined = left_join_spreading_nulls(joined, dl, [("listing_id", "dl_listing_id")], ["booking_id"])
+    joined = left_join_spreading_nulls(joined, dh, [("host_id", "dh_host_id")], ["booking_id"])
     source = {
         "total_booking_amount": "f",
         "price_per_night": "f",
@@ -299,7 +296,11 @@ def obt(fact: DataFrame, d_bookings: DataFrame, d_listings: DataFrame, d_hosts:
         "response_rate_quality": "dh",
         "hosts_created_at": "dh",
     }
-    return joined.select(*[F.col(f"{source.get(c, 'dl')}.{c}").alias(c) for c in OBT_COLUMNS])
+    def pick(c: str) -> F.Column:
+        side = source.get(c, "dl")
+        return (F.col(c) if side == "f" else F.col(f"{side}_{c}")).alias(c)
+
+    return joined.select(*[pick(c) for c in OBT_COLUMNS])
 
 
 def obt_from_logs(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -312,16 +313,16 @@ def obt_from_logs(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) ->
     """
     traced = fact_lineage(bookings, listings, hosts).withColumn("booking_created_at", F.col("created_at"))
     fact = traced.select(*FACT_COLUMNS, "booking_date", "booking_status", "booking_created_at")
-    f = fact.alias("f")
-    dl = dimension_from_log(listings, LISTINGS).alias("dl")
-    dh = dimension_from_log(hosts, HOSTS).alias("dh")
-    joined = f.join(dl, F.col("f.listing_id") == F.col("dl.listing_id"), "left").join(
-        dh, F.col("f.host_id") == F.col("dh.host_id"), "left"
-    )
+    d_l = dimension_from_log(listings, LISTINGS)
+    d_h = dimension_from_log(hosts, HOSTS)
+    dl = d_l.select(*[F.col(c).alias(f"dl_{c}") for c in d_l.columns])
+    dh = d_h.select(*[F.col(c).alias(f"dh_{c}") for c in d_h.columns])
+    joined = left_join_spreading_nulls(fact, dl, [("listing_id", "dl_listing_id")], ["booking_id"])
+    joined = left_join_spreading_nulls(joined, dh, [("host_id", "dh_host_id")], ["booking_id"])
     fact_side = set(FACT_COLUMNS) | {"booking_date", "booking_status", "booking_created_at"}
     host_side = {"host_name", "host_since", "is_superhost", "response_rate_quality", "hosts_created_at"}
     return joined.select(
-        *[F.col(f"{'f' if c in fact_side else 'dh' if c in host_side else 'dl'}.{c}").alias(c) for c in OBT_COLUMNS]
+        *[(F.col(c) if c in fact_side else F.col(f"dh_{c}") if c in host_side else F.col(f"dl_{c}")).alias(c) for c in OBT_COLUMNS]
     )
 
 

@@ -153,3 +153,27 @@ def test_not_empty_reports_one_row_for_an_empty_table(spark):
 def test_unknown_check_type_is_rejected(spark):
     with pytest.raises(ValueError):
         run_checks([Check("bogus", "a", "k")], {"a": spark.createDataFrame([(1,)], "k bigint")})
+
+
+def test_left_join_spreading_nulls_equals_plain_left_join(spark):
+    from stratum.operators.joins import left_join_spreading_nulls
+
+    left = spark.createDataFrame(
+        [(f"b{i}", None if i % 3 == 0 else i % 7) for i in range(300)] + [("neg", -5)], "booking_id string, k bigint"
+    )
+    right = spark.createDataFrame([(i, f"v{i}") for i in range(-6, 5)] + [(None, "nul")], "rk bigint, v string")
+    got = left_join_spreading_nulls(left, right, [("k", "rk")], ["booking_id"])
+    plain = left.join(right, left["k"] == right["rk"], "left")
+    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+    # NULL-key rows no longer share one partition of a shuffled join.
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        shuffled = left_join_spreading_nulls(left, right, [("k", "rk")], ["booking_id"])
+        nulls = shuffled.where("k IS NULL").select(F.spark_partition_id().alias("p")).distinct().count()
+        plain_nulls = plain.where("k IS NULL").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert plain_nulls == 1 and nulls > 1
