@@ -78,37 +78,39 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def mixtures(odds: np.ndarray, counts: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shares of the ``allowed`` languages in each text (none is empty), and the log-likelihood, from word likelihoods."""
-    row = np.repeat(np.arange(len(allowed)), np.diff(counts))
-    shares = allowed / allowed.sum(1, keepdims=True)
+    """Shares of the ``allowed`` languages in each text (none is empty), and the log-likelihood.
+
+    ``odds`` has the likelihood of each word (column) in each language (row); ``allowed`` and the shares have a row
+    for each language too.
+    """
+    words = np.diff(counts)
+    shares = allowed / allowed.sum(0)
     for _ in range(STEPS):
-        belongs = odds * shares[row]
-        belongs /= belongs.sum(1, keepdims=True)
-        shares = np.add.reduceat(belongs, counts[:-1]) / np.diff(counts)[:, None]
-    return shares, np.add.reduceat(np.log((odds * shares[row]).sum(1)), counts[:-1])
+        total = sum(own * np.repeat(share, words) for own, share in zip(odds, shares))
+        shares = shares * np.array([np.add.reduceat(own / total, counts[:-1]) for own in odds]) / words
+    total = sum(own * np.repeat(share, words) for own, share in zip(odds, shares))
+    return shares, np.add.reduceat(np.log(total), counts[:-1])
 
 
 def select_languages(odds: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Shares of the languages in each text, of the set with the best penalised likelihood."""
-    n, kinds = len(counts) - 1, odds.shape[1]
-    price = PENALTY * np.log(np.diff(counts) + 1)
-    single = np.add.reduceat(np.log(odds), counts[:-1])
-    best, value = np.eye(kinds)[single.argmax(1)], single.max(1)
+    """Shares of the languages (rows) in each text, of the set with the best penalised likelihood."""
+    kinds, words = len(odds), np.diff(counts)
+    price = PENALTY * np.log(words + 1)
+    single = np.array([np.add.reduceat(np.log(own), counts[:-1]) for own in odds])
+    best, value = np.eye(kinds)[:, single.argmax(0)], single.max(0)
     if kinds == 1:
         return best
-    full, likelihood = mixtures(odds, counts, np.ones((n, kinds)))
-    rank = np.argsort(np.argsort(-full, axis=1), axis=1)
-    open_ = np.flatnonzero(likelihood - price > value)  # no set does better than all languages together
-    words = np.repeat(np.arange(n), np.diff(counts))
-    for size in range(2, kinds + 1):
-        if not len(open_):
-            break
-        own = np.isin(words, open_)
-        bounds = np.concatenate(([0], np.cumsum(np.diff(counts)[open_])))
-        shares, likelihood = mixtures(odds[own], bounds, (rank[open_] < size).astype(float))
-        gain = likelihood - (size - 1) * price[open_]
-        better = gain > value[open_]
-        best[open_[better]], value[open_[better]] = shares[better], gain[better]
+    full, likelihood = mixtures(odds, counts, np.ones((kinds, len(words))))
+    rank = np.argsort(np.argsort(-full, axis=0), axis=0)
+    rest = np.flatnonzero(likelihood - price > value)  # elsewhere not even all languages together do better
+    if len(rest):
+        odds = odds[:, np.repeat(np.isin(np.arange(len(words)), rest), words)]
+        counts = np.concatenate(([0], np.cumsum(words[rest])))
+        for size in range(2, kinds + 1):
+            shares, likelihood = mixtures(odds, counts, (rank[:, rest] < size).astype(float))
+            gain = likelihood - (size - 1) * price[rest]
+            better = gain > value[rest]
+            best[:, rest[better]], value[rest[better]] = shares[:, better], gain[better]
     return best
 
 
@@ -126,13 +128,13 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], car
             known = np.flatnonzero((np.diff(counts) > 0) & batch.column("_letter").to_numpy(zero_copy_only=False)) if langs else np.zeros(0, int)
             shares = np.zeros((batch.num_rows, max(len(langs), 1)))
             if len(known):
-                words = np.empty((len(starts), len(langs)))
+                words = np.empty((len(langs), len(starts)))
                 for k, odds in enumerate(table):
                     total = np.concatenate(([0.0], np.cumsum(odds[features], dtype=np.float64)))
-                    words[:, k] = total[ends] - total[starts]
-                words = np.exp(np.maximum(words - words.max(1, keepdims=True), -30))
+                    words[k] = total[ends] - total[starts]
+                words = np.exp(np.maximum(words - words.max(0), -30))
                 own = np.isin(np.repeat(np.arange(batch.num_rows), np.diff(counts)), known)
-                shares[known] = select_languages(words[own], np.concatenate(([0], np.cumsum(np.diff(counts)[known]))))
+                shares[known] = select_languages(words[:, own], np.concatenate(([0], np.cumsum(np.diff(counts)[known])))).T
             names, top = np.array([*langs, UNKNOWN], object), np.where(shares.any(1), shares.argmax(1), len(langs))
             found = [{langs[k]: float(row[k]) for k in np.flatnonzero(row)} for row in shares]
             added = [pa.array(names[top], pa.string()), pa.array(np.clip(shares.max(1), 0, 1)), pa.array([list(x.items()) for x in found], pa.map_(pa.string(), pa.float64()))]
