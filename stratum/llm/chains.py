@@ -9,6 +9,15 @@ from __future__ import annotations
 import numpy as np
 
 
+def pieces(counts: np.ndarray, most: int) -> np.ndarray:
+    """The bounds of texts (see :class:`Chains`) with further ones every ``most`` tokens; empty texts are left out."""
+    lengths = np.diff(counts)
+    parts = -(-lengths // most)
+    first = np.repeat(counts[:-1], parts)
+    place = np.arange(len(first)) - np.repeat(np.cumsum(parts) - parts, parts)
+    return np.append(first + place * most, counts[-1])
+
+
 class Chains:
     """Token order of a slice of texts: ``order`` lists tokens step by step, longest texts first."""
 

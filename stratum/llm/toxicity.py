@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.chains import Chains
+from stratum.llm.chains import Chains, pieces
 from stratum.llm.folds import in_fold
 from stratum.llm.text import Substrings, lower_ascii, slices, utf8, word_bounds
 from stratum.sources.tables import read_table
@@ -126,8 +126,7 @@ def fit(texts: list[Tokens], toxic: np.ndarray) -> Model:
     found = model.find(features)
 
     used = toxic | (np.cumsum(~toxic) <= toxic.sum())
-    pieces = np.concatenate([np.append(np.full(n // PIECE, PIECE), n % PIECE) for n in lengths[used]])
-    chains = Chains(np.concatenate(([0], np.cumsum(pieces))))
+    chains = Chains(pieces(np.concatenate(([0], np.cumsum(lengths[used]))), PIECE))
     own, signs = found[used[row]][chains.order], labels[used[row]][chains.order]
     # How states follow each other is counted from the labels; the weights of the words take the gradient.
     both = [signs[a : a + n] * 2 + signs[b : b + n] for a, b, n in zip(chains.bounds, chains.bounds[1:], chains.active[1:])]
