@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.text import Substrings, slices, utf8, word_bounds
+from stratum.llm.text import Substrings, extended, slices, utf8, word_bounds
 from stratum.sources.tables import read_table
 
 # Words of the shortest tile, and the share of an item's words that the tiles cover in a contaminated document.
@@ -136,8 +136,7 @@ def with_matches(docs: DataFrame, benchmark: Benchmark, carry: list[str]) -> Dat
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carry), pa.array(matches(batch.column("_text"), benchmark), kind)], [*carry, "matches"])
 
     kept = docs.select(*carry, F.lower("text").alias("_text"))
-    schema = ", ".join(f"`{c}` {kept.schema[c].dataType.simpleString()}" for c in carry)
-    return kept.mapInArrow(compare, f"{schema}, matches {MATCHES}")
+    return kept.mapInArrow(compare, extended(kept, carry, f"matches {MATCHES}"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

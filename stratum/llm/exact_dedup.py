@@ -19,6 +19,19 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 # A chunk ends at the first character that is no letter, mark or digit after 512 characters, or after 4,096.
 CHUNK = r"(?s).{512,4095}?[^\p{L}\p{M}\p{N}]|.{1,4096}"
 
+# The same groups stated in SQL (DuckDB), over ``documents``.
+EXACT_DUPLICATES_SQL = """
+WITH plain AS (
+    SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+           sha256(regexp_replace(coalesce(text, ''), '[\\x20\\x09-\\x0D]', '', 'g')) AS text_sha256
+    FROM documents
+)
+SELECT doc_id, first_value(doc_id) OVER best AS keep_id, count(*) OVER (PARTITION BY text_sha256) AS group_size,
+       row_number() OVER best = 1 AS kept, text_sha256
+FROM plain
+WINDOW best AS (PARTITION BY text_sha256 ORDER BY n_chars DESC, doc_id)
+"""
+
 
 def without_white_space(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")

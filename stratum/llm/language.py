@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.folds import in_fold
-from stratum.llm.text import lower_ascii, slices, utf8, word_bounds
+from stratum.llm.text import extended, lower_ascii, slices, utf8, word_bounds
 from stratum.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -142,8 +142,7 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], car
 
     letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letter")
     kept = docs.select(*carry, F.col("text").alias("_text"), letter)
-    schema = ", ".join(f"`{c}` {kept.schema[c].dataType.simpleString()}" for c in carry)
-    return kept.mapInArrow(predict, f"{schema}, lang_pred string, score double, shares map<string,double>")
+    return kept.mapInArrow(predict, extended(kept, carry, "lang_pred string, score double, shares map<string,double>"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

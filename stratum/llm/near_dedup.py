@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.components import connected_components
-from stratum.llm.text import Substrings, lower_ascii, mix, slices, utf8, word_bounds
+from stratum.llm.text import Substrings, extended, lower_ascii, mix, row_key, slices, utf8, word_bounds
 from stratum.session import scratch_path
 from stratum.sources.tables import read_table
 
@@ -131,12 +131,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Texts with a similarity of 0.8 or more are linked, and linked texts are one class, named by its smallest
     ``doc_id``.  Equal texts are always one class, so are texts without words (NULL counts as empty).  Other columns
-    are ignored; no documents give no rows.  Columns: ``doc_id``, ``class_id``, ``class_size`` (rows), ``node`` (a
-    fingerprint of the text).
+    are ignored; no documents give no rows.  Columns: ``doc_id``, ``class_id``, ``class_size`` (rows), ``kept`` (whether
+    the row stands for its class: that of the smallest id, with its repeats) and ``row_key`` (see
+    :func:`stratum.llm.text.row_key`).
     """
     # Equal texts are one node; all texts without words are another.
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", text.alias("text"), F.when(text.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(text)).otherwise(0).alias("node"))
+    docs = docs.select("doc_id", text.alias("text"), F.when(text.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(text)).otherwise(0).alias("node"), row_key(F.col("doc_id"), text).alias("row_key"))
     weights = shingle_weights(docs)
     folder = scratch_path(spark, "near-duplicates")
 
@@ -146,10 +147,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
             rows: list = [None] * batch.num_rows
             for i, row in zip(filled, drawn):
                 rows[i] = row
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("node"), pa.array(rows, pa.list_(pa.int32()))], ["doc_id", "node", "draws"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in own), pa.array(rows, pa.list_(pa.int32()))], [*own, "draws"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    docs.mapInArrow(sign, f"doc_id {kind}, node long, draws array<int>").write.parquet(f"{folder}/documents")
+    own = ["doc_id", "node", "row_key"]
+    docs.mapInArrow(sign, extended(docs, own, "draws array<int>")).write.parquet(f"{folder}/documents")
     signed = spark.read.parquet(f"{folder}/documents")
     signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("draws").alias("draws")).where("draws is not null").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
@@ -170,7 +171,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     # One row has each text: that of the smallest id.  Both joins read the same exchange of the texts.
     links = spark.read.parquet(f"{folder}/candidates")
-    whole = docs.where("node <> 0")
+    whole = docs.where("node <> 0").select("doc_id", "text", "node")
     leaders = whole.select(F.col("doc_id").alias("leader_id"), F.col("text").alias("leader_text"), F.col("node").alias("leader"))
     compared = links.join(whole, (links["node"] == whole["node"]) & links["doc_id"].eqNullSafe(whole["doc_id"])).select(links["node"], links["leader"], links["leader_id"], "text")
     compared = compared.join(leaders, (compared["leader"] == leaders["leader"]) & compared["leader_id"].eqNullSafe(leaders["leader_id"])).select("node", compared["leader"], "text", "leader_text")
@@ -182,13 +183,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     compared.mapInArrow(verify, "a long, b long").write.parquet(f"{folder}/links")
     classes = connected_components(spark, spark.read.parquet(f"{folder}/links"))
-    classed = signed.select("doc_id", "node").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    classed = signed.select(*own).join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classed.write.parquet(f"{folder}/classes")
     classed = spark.read.parquet(f"{folder}/classes")
-    classed.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")).write.parquet(f"{folder}/names")
-    return classed.join(spark.read.parquet(f"{folder}/names"), "component").select("doc_id", "class_id", "class_size", "node")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+    classed.groupBy("component").agg(first, F.count("*").alias("class_size")).write.parquet(f"{folder}/names")
+    named = classed.join(spark.read.parquet(f"{folder}/names"), "component")
+    return named.select("doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("row_key") == F.col("first.row_key")).alias("kept"), "row_key")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every stored document."""
-    return near_duplicates(spark, read_table(spark, folder, "documents")).drop("node")
+    return near_duplicates(spark, read_table(spark, folder, "documents")).drop("row_key")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.text import Substrings, slices, utf8
+from stratum.llm.text import Substrings, extended, slices, utf8
 from stratum.session import scratch_path
 from stratum.sources.tables import read_table
 
@@ -173,8 +173,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, carry: list[str]) -> D
                 spans.append(merged)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carry), pa.array(kept, pa.binary()), pa.array(spans, kind)], [*carry, "kept", "spans"])
 
-    schema = ", ".join(f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in carry)
-    return texts.join(repeated_ranges(spark, texts), "node", "left").mapInArrow(remove, f"{schema}, kept binary, spans array<struct<start:long,end:long>>")
+    return texts.join(repeated_ranges(spark, texts), "node", "left").mapInArrow(remove, extended(texts, carry, "kept binary, spans array<struct<start:long,end:long>>"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Bytes of text worked on at a time; a longer single text is taken whole.
 SLICE_BYTES = 4 << 20
@@ -28,6 +29,18 @@ def row_key(doc_id: Column, text: Column) -> Column:
     return F.md5(F.concat(F.coalesce(doc_id.cast("string"), F.lit("")), F.lit(":"), F.coalesce(text, F.lit(""))))
 
 
+def keep_rows(docs: DataFrame, keys: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose :func:`row_key` is in ``keys`` (``row_key``), one of each set of repeated rows."""
+    keyed = docs.select(F.struct(*docs.columns).alias("document"), row_key(F.col(doc_id), F.col(text)).alias("row_key"))
+    repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    return keyed.join(keys.select("row_key"), "row_key", "left_semi").withColumn("repeat", repeat).where("repeat = 1").select("document.*")
+
+
+def extended(rows: DataFrame, carry: list[str], added: str) -> StructType:
+    """The schema of some columns of ``rows`` followed by new ones."""
+    return StructType([rows.schema[c] for c in carry] + StructType.fromDDL(added).fields)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its rows; NULL is an empty text."""
     column = pc.fill_null(column, "").cast(pa.large_string())

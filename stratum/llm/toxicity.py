@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stratum.llm.chains import Chains, pieces
 from stratum.llm.folds import in_fold
-from stratum.llm.text import Substrings, lower_ascii, slices, utf8, word_bounds
+from stratum.llm.text import Substrings, extended, lower_ascii, slices, utf8, word_bounds
 from stratum.sources.tables import read_table
 
 # Labelled documents that a model is fitted on at most, in the order of a digest of their ids.
@@ -194,8 +194,7 @@ def score_toxicity(docs: DataFrame, model: Model | None, carry: list[str]) -> Da
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carry), pa.array(score), pa.array(spans, kind)], [*carry, "score", "spans"])
 
     kept = docs.select(*carry, F.col("text").alias("_text"))
-    schema = ", ".join(f"`{c}` {kept.schema[c].dataType.simpleString()}" for c in carry)
-    return kept.mapInArrow(predict, f"{schema}, score double, spans array<struct<start:long,end:long>>")
+    return kept.mapInArrow(predict, extended(kept, carry, "score double, spans array<struct<start:long,end:long>>"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
