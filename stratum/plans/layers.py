@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stratum.functions.expressions import DEFAULT_FLOOR, clean_text
 from stratum.operators.incremental import hwm_filter, latest_per_key, upsert
 from stratum.plans import models as M
-from stratum.plans.pipeline import Refresh, dim_name, silver_name
+from stratum.plans.pipeline import MART, Refresh, dim_name, silver_name, snapshot_name
 from stratum.schemas import BOOKINGS, ENTITIES, HOSTS, LISTINGS, Entity
 from stratum.session import scratch_path
 from stratum.sources.tables import read_raw, read_table
@@ -40,22 +40,17 @@ def replay(
     through: str,
     purpose: str,
     entities=ENTITIES,
-    catch_up: bool = False,
+    skip: tuple[str, ...] = (),
 ) -> Warehouse:
     """Run the incremental stages over the load times in the logs, in order.
 
     Runs are the distinct ``created_at`` values of the logs; each run stops
-    after the ``through`` stage.  With ``catch_up`` the tables are instead
-    brought forward in two catch-up runs (through the middle load time, then
-    through the last) followed by a no-op rerun: the stages take everything
-    newer than their marks, so any number of missed runs is caught up in one
-    step and the final tables are the same.  Returns the scratch warehouse.
+    after the ``through`` stage and leaves out the stages in ``skip``.
+    Returns the scratch warehouse.
     """
     wh = Warehouse(spark, scratch_path(spark, purpose))
-    refresh = Refresh(spark, wh, raw, entities=entities)
+    refresh = Refresh(spark, wh, raw, entities=entities, skip=skip)
     times = sorted(set().union(*[set(refresh.raw_load_times(e)) for e in entities]))
-    if catch_up and times:
-        times = sorted({times[(len(times) - 1) // 2], times[-1]}) + [times[-1]]
     for i, t in enumerate(times, start=1):
         refresh.run(i, t, stop_after=through)
     return wh
@@ -63,7 +58,7 @@ def replay(
 
 def _bronze(spark: SparkSession, folder: str, e: Entity) -> DataFrame:
     raw = raw_logs(spark, folder, [e])
-    return replay(spark, raw, "bronze", f"bronze_{e.name}", [e], catch_up=True).read(f"bronze_{e.name}")
+    return replay(spark, raw, "bronze", f"bronze_{e.name}", [e]).read(f"bronze_{e.name}")
 
 
 def bronze_hosts(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +78,7 @@ def bronze_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 def _silver(spark: SparkSession, folder: str, e: Entity) -> DataFrame:
     raw = raw_logs(spark, folder, [e])
-    return replay(spark, raw, "silver", f"silver_{e.name}", [e], catch_up=True).read(silver_name(e))
+    return replay(spark, raw, "silver", f"silver_{e.name}", [e]).read(silver_name(e))
 
 
 def silver_hosts(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +98,7 @@ def silver_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 def _dimension(spark: SparkSession, folder: str, e: Entity) -> DataFrame:
     raw = raw_logs(spark, folder, [e])
-    return replay(spark, raw, "dimensions", f"dim_{e.name}", [e], catch_up=True).read(dim_name(e))
+    return replay(spark, raw, "dimensions", f"dim_{e.name}", [e]).read(dim_name(e))
 
 
 def dim_hosts(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,24 +124,30 @@ def fact_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def obt_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide reporting table, rebuilt whole and laid out by booking date."""
+    """The wide reporting table, rebuilt whole and stored by booking date."""
     raw = raw_logs(spark, folder)
-    return M.clustered_by(M.obt_from_logs(raw["bookings"], raw["listings"], raw["hosts"]), "booking_date")
+    mart = M.clustered_by(M.obt_from_logs(raw["bookings"], raw["listings"], raw["hosts"]), "booking_date", "booking_id")
+    return Warehouse(spark, scratch_path(spark, "obt_mart")).overwrite(MART, mart)
+
+
+def _snapshot(spark: SparkSession, folder: str, e: Entity) -> DataFrame:
+    raw = raw_logs(spark, folder, [e])
+    return replay(spark, raw, "snapshots", f"{e.name}_snapshot", [e], skip=("dimensions",)).read(snapshot_name(e))
 
 
 def hosts_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-2 history of hosts: one version per host and load time."""
-    return M.snapshot_from_log(read_raw(spark, folder, HOSTS), HOSTS)
+    """Type-2 history of hosts: one version per host and load time, merged run by run."""
+    return _snapshot(spark, folder, HOSTS)
 
 
 def listings_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-2 history of listings."""
-    return M.snapshot_from_log(read_raw(spark, folder, LISTINGS), LISTINGS)
+    """Type-2 history of listings, merged run by run."""
+    return _snapshot(spark, folder, LISTINGS)
 
 
 def bookings_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Type-2 history of bookings."""
-    return M.snapshot_from_log(read_raw(spark, folder, BOOKINGS), BOOKINGS)
+    """Type-2 history of bookings, merged run by run."""
+    return _snapshot(spark, folder, BOOKINGS)
 
 
 def hwm_filter_bookings(spark: SparkSession, folder: str, run_id: int = 36) -> DataFrame:

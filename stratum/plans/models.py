@@ -326,10 +326,11 @@ def obt_from_logs(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) ->
     )
 
 
-def clustered_by(df: DataFrame, column: str) -> DataFrame:
+def clustered_by(df: DataFrame, column: str, key: str) -> DataFrame:
     """Lay rows out by ``column``: range-partitioned and sorted within each partition.
 
     Written this way, each file covers a narrow ``column`` range, so readers
     filtering on it skip whole files and row groups from Parquet statistics.
+    ``key`` splits a value of ``column`` that most rows have over several files.
     """
-    return df.repartitionByRange(column).sortWithinPartitions(column)
+    return df.repartitionByRange(column, key).sortWithinPartitions(column)

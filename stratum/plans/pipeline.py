@@ -105,7 +105,8 @@ class Refresh:
         source_checks: Iterable[Check] = (),
         model_checks: Iterable[Check] = (),
         entities: Iterable[Entity] = ENTITIES,
-        parallelism: int = 4,
+        parallelism: int = 8,
+        skip: tuple[str, ...] = (),
     ):
         self.spark = spark
         self.wh = warehouse
@@ -114,10 +115,17 @@ class Refresh:
         self.model_checks = list(model_checks)
         self.entities = [e for e in entities if e.name in self.raw]
         self.parallelism = parallelism
+        self.skip = skip
         self._marks: dict[str, object] = {}
         self._raw_times: dict[str, list] = {}
         self._gate_counts: dict[tuple, int] = {}
         self._gate_ts = None
+        self._report: list[tuple] = []
+
+    def reopened(self) -> Refresh:
+        """A refresh of the same warehouse that knows nothing but its stored tables, as after a stop."""
+        warehouse = Warehouse(self.spark, self.wh.root)
+        return Refresh(self.spark, warehouse, self.raw, self.source_checks, self.model_checks, self.entities, self.parallelism, self.skip)
 
     def raw_load_times(self, e: Entity) -> list:
         """Distinct load times in a raw log, read once: one per run that delivered rows."""
@@ -159,10 +167,10 @@ class Refresh:
         return self.raw[e.name].where(F.col("created_at") <= ts_literal(load_ts))
 
     def _record(self, run_id: int, gate: str, report: DataFrame) -> list:
-        """Evaluate a gate's report (a handful of rows), append it to the check report, return it."""
+        """Evaluate a gate's report (a handful of rows), keep it for the run's check report, return it."""
         rows = [r.asDict() for r in report.collect()]
         stored = [(run_id, gate, r["rule_id"], r["check_name"], r["table_name"], r["column_name"], r["failures"]) for r in rows]
-        self.wh.append(CHECK_REPORT, self.spark.createDataFrame(stored, REPORT_SCHEMA))
+        self._report.extend(stored)
         return [dict(zip(REPORT_SCHEMA.fieldNames(), t)) for t in stored]
 
     def source_gate(self, run_id: int, load_ts: dt.datetime) -> list:
@@ -277,7 +285,7 @@ class Refresh:
         dims = [self.wh.read(dim_name(e)) for e in (BOOKINGS, LISTINGS, HOSTS)]
         if fact is None or any(d is None for d in dims):
             return False
-        self.wh.overwrite(MART, M.clustered_by(M.obt(fact, *dims), "booking_date"))
+        self.wh.overwrite(MART, M.clustered_by(M.obt(fact, *dims), "booking_date", "booking_id"))
         return True
 
     def snapshot(self, e: Entity) -> bool:
@@ -308,6 +316,14 @@ class Refresh:
 
     # ------------------------------------------------------------ one run
     def run(self, run_id: int, load_ts: dt.datetime, stop_after: str | None = None) -> RunResult:
+        """One run, whose check report is stored once it has ended; see :meth:`run_stages`."""
+        res = self.run_stages(run_id, load_ts, stop_after)
+        if self._report:
+            self.wh.append(CHECK_REPORT, self.spark.createDataFrame(self._report, REPORT_SCHEMA).coalesce(1))
+            self._report = []
+        return res
+
+    def run_stages(self, run_id: int, load_ts: dt.datetime, stop_after: str | None = None) -> RunResult:
         """One hourly run; ``stop_after`` names the last stage to execute.
 
         A failing source gate skips every model of the run (their checks are
@@ -342,29 +358,28 @@ class Refresh:
         if done("silver"):
             return res
         whole_model = len(self.entities) == len(ENTITIES)
-        if stop_after == "dimensions" or not whole_model:
-            steps = [(dim_name(e), lambda e=e: self.dimension(e)) for e in self.entities]
-        else:
-            steps = [(dim_name(e), lambda e=e: self.dimension(e)) for e in self.entities] + [(FACT, self.fact)]
+        steps = [] if "dimensions" in self.skip else [(dim_name(e), lambda e=e: self.dimension(e)) for e in self.entities]
+        if whole_model and stop_after != "dimensions":
+            steps.append((FACT, self.fact))
+        # Histories only need silver, so they are merged beside the dimensions unless the run stops before them.
+        histories = [(snapshot_name(e), lambda e=e: self.snapshot(e)) for e in self.entities]
+        if stop_after in (None, "snapshots"):
+            steps += histories
         self._steps(steps, res)
         if done("dimensions"):
             return res
         if done("fact"):
             return res
-        if stop_after == "mart" or not whole_model:
-            steps = [(MART, self.mart)] if whole_model else []
-        else:
-            steps = [(MART, self.mart)] + [(snapshot_name(e), lambda e=e: self.snapshot(e)) for e in self.entities]
-        if not whole_model:
-            steps += [(snapshot_name(e), lambda e=e: self.snapshot(e)) for e in self.entities]
+        # The mart and the model gate both only read the fact and the dimensions.
+        steps = [(MART, self.mart)] if whole_model else []
+        gate = []
+        if stop_after is None and self.model_checks and whole_model:
+            steps.append((CHECK_REPORT, lambda: gate.extend(self.model_gate(run_id)) or True))
         self._steps(steps, res)
-        if done("mart"):
-            return res
-        if done("snapshots"):
-            return res
-        if self.model_checks and whole_model:
-            res.model_report = self.model_gate(run_id)
-        done("model_gate")
+        res.model_report = gate
+        for stage in ("mart", "snapshots", "model_gate"):
+            if done(stage):
+                return res
         return res
 
 
@@ -378,4 +393,6 @@ def run_schedule(refresh: Refresh, runs: DataFrame, honor_stops: bool = True) ->
     for r in runs.orderBy("run_id").collect():
         stop = r["stopped_after"] if honor_stops and "stopped_after" in r.asDict() else None
         results.append(refresh.run(int(r["run_id"]), r["load_ts"], stop))
+        if stop:
+            refresh = refresh.reopened()
     return results

@@ -312,34 +312,14 @@ def fact_drift_vs_current(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Estimates at or below this are replaced by an exact count; HyperLogLog can
-# merge values that collide in one register, which matters only for small groups.
-EXACT_BELOW_ESTIMATE = 64
-
-
-def approx_listings_per_city(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_listings_per_city(spark: SparkSession, folder: str, log2_buckets: int = 14) -> DataFrame:
     """Estimated distinct listings booked per city, with exact row counts.
 
-    Every city gets a HyperLogLog++ estimate from map-side sketches.  Cities
-    whose estimate is small are recounted exactly; only their rows take part
-    in that second, small shuffle, so large cities never ship their listing
-    ids.
+    Every city, small or large, gets one HyperLogLog sketch that is filled map-side and merged; sketches of few
+    values are exact.
     """
-    checkpoint_root(spark)
-    m = mart(spark, folder).select("city", "listing_id").checkpoint()
-    approx = m.groupBy("city").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("listing_id", rsd).alias("approx_listings")
-    )
-    small = approx.where(F.col("approx_listings") <= EXACT_BELOW_ESTIMATE).select(F.col("city").alias("_small_city"))
-    exact = (
-        m.join(small, m["city"].eqNullSafe(small["_small_city"]), "left_semi")
-        .groupBy("city")
-        .agg(F.countDistinct("listing_id").alias("_exact"))
-    )
-    joined = approx.join(exact, approx["city"].eqNullSafe(exact["city"]), "left")
-    return joined.select(
-        approx["city"], "rows", F.coalesce(F.col("_exact"), F.col("approx_listings")).alias("approx_listings")
-    )
+    sketch = F.hll_sketch_agg("listing_id", F.lit(log2_buckets))
+    return mart(spark, folder).groupBy("city").agg(F.count("*").alias("rows"), F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("approx_listings"))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:

@@ -11,6 +11,7 @@ Old versions are kept (they give point-in-time reads of past runs).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _MARKER = "_SUCCESS"
 
@@ -20,6 +21,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._current: dict[str, int] = {}
+        # Schemas of the tables written or read so far; reading with a known schema costs no job.
+        self._schemas: dict[str, StructType] = {}
 
     # -- file-system helpers (Hadoop FileSystem, so any cluster store works)
     def _fs_path(self, path: str):
@@ -66,14 +69,18 @@ class Warehouse:
         """The table's newest committed version, or ``None`` if never written."""
         if version is None and not self.exists(name):
             return None
-        return self.spark.read.parquet(self.path(name, version))
+        if version is not None:
+            return self.spark.read.parquet(self.path(name, version))
+        if name not in self._schemas:
+            self._schemas[name] = self.spark.read.parquet(self.path(name)).schema
+        return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the table's next version and return a reader of it."""
         current = self.version(name)
         nxt = 1 if current is None else current + 1
         df.write.mode("errorifexists").parquet(self.path(name, nxt))
-        self._current[name] = nxt
+        self._current[name], self._schemas[name] = nxt, df.schema
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:

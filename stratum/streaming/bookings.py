@@ -16,15 +16,17 @@ from stratum.operators.incremental import latest_per_key, upsert_newest
 from stratum.plans.models import silver_bookings
 from stratum.schemas import RAW_BOOKINGS
 from stratum.session import scratch_path
+from stratum.sources.tables import table_path
 from stratum.sources.warehouse import Warehouse
 
 
 def read_log_stream(spark: SparkSession, folder: str, table: str = "booking_records", max_files: int | None = None) -> DataFrame:
-    """A stored log table read as a stream of its files, with the fixed raw schema."""
-    reader = spark.readStream.schema(RAW_BOOKINGS).option("pathGlobFilter", f"{table}.parquet")
+    """A stored log table, one file or a folder of files, read as a stream with the fixed raw schema."""
+    reader = spark.readStream.schema(RAW_BOOKINGS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # A pattern that only matches the table: Spark takes a single file as a stream's source by pattern only.
+    return reader.parquet(table_path(folder, f"{table[:-1]}[{table[-1]}]"))
 
 
 def _run(query_builder, checkpoint: str):

@@ -94,10 +94,14 @@ def test_batch_load_matches_independent_reader(spark, data_root, entity):
     folder = f"{data_root}/sf0.01"
     lines = spark.read.parquet(f"{folder}/landing_lines.parquet").collect()
     expected, bad = _expected_batch_rows(lines, entity, LD.batch_pattern(entity)[1:-1])
+    if bad:
+        with pytest.raises(LD.LoadFailed, match=r"\.csv line [0-9]+"):
+            ingest._batch_load(spark, folder, entity)
+        return
     got = ingest._batch_load(spark, folder, entity)
     cols = [c for c in entity.columns if c != "created_at"]
     actual = sorted((tuple(r[c] for c in cols) for r in got.collect()), key=repr)
-    assert actual == ([] if bad else sorted(expected, key=repr))
+    assert actual == sorted(expected, key=repr)
     assert got.where(F.col("created_at") != F.lit(ingest.BATCH_LOAD_TS)).count() == 0
 
 
