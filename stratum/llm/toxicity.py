@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from stratum.llm.chains import Chains, pieces
 from stratum.llm.folds import in_fold
-from stratum.llm.text import Substrings, extended, lower_ascii, slices, utf8, word_bounds
+from stratum.llm.text import Substrings, extended, lower_ascii, mix, slices, utf8, word_bounds
 from stratum.sources.tables import read_table
 
 # Labelled documents that a model is fitted on at most, in the order of a digest of their ids.
-MOST_LABELLED = 5000
+MOST_LABELLED = 2500
 # A word's features: its first bytes, and all of it.
 PREFIXES = (4, 5, 6)
 # How many times as frequent in toxic as in clean documents a toxic word form is at least.
@@ -105,9 +105,10 @@ def toxic_features(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     found = []
     for column in features.T:
         seen = np.isin(column, column[toxic])
-        pairs = np.unique(np.stack([column[seen], before[seen], toxic[seen].astype(np.uint64)], 1), axis=0)
-        names, where = np.unique(pairs[:, 0], return_inverse=True)
-        all_, bad = np.bincount(where), np.bincount(where, pairs[:, 2])
+        pairs = mix(column[seen] ^ mix(before[seen])) ^ toxic[seen]
+        once = np.flatnonzero(seen)[np.unique(pairs, return_index=True)[1]]
+        names, where = np.unique(column[once], return_inverse=True)
+        all_, bad = np.bincount(where), np.bincount(where, toxic[once])
         part = np.clip(bad / all_, 1e-9, 1 - 1e-9)
         surprise = all_ * (part * np.log(part / share) + (1 - part) * np.log((1 - part) / (1 - share)))
         often = bad * (1 - share) >= RATIO * share * (all_ - bad)
@@ -117,13 +118,15 @@ def toxic_features(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[Tokens], toxic: np.ndarray) -> Model:
     """Fit the chain on all toxic and as many clean texts, then the documents' odds on all texts."""
-    features = np.concatenate([t.features for t in texts])
     lengths = np.concatenate([np.diff(t.counts) for t in texts])
+    features = np.concatenate([t.features for t in texts])
+    texts.clear()  # the words are needed once
     row = np.repeat(np.arange(len(lengths)), lengths)
     labels = toxic[row] & np.isin(features, toxic_features(features, toxic[row])).any(1)
     model = Model(np.unique(features[labels]), np.zeros(0), -5.0, np.zeros(0), np.zeros(0), np.zeros(3))
     model.weights = np.zeros(len(model.known))
-    found = model.find(features)
+    found = model.find(features).astype(np.int32)
+    del features
 
     used = toxic | (np.cumsum(~toxic) <= toxic.sum())
     chains = Chains(pieces(np.concatenate(([0], np.cumsum(lengths[used]))), PIECE))
@@ -164,9 +167,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Model | None:
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED).withColumnRenamed("doc_id", "labelled_id")
     rows = docs.join(F.broadcast(chosen), docs["doc_id"] == F.col("labelled_id")).where("text is not null").select("text", "toxic")
-    found = rows.toArrow().combine_chunks()
-    tokens = [Tokens.of(batch.column("text")) for batch in slices(found.to_batches(), "text")]
+    found = rows.toArrow()
+    tokens = [Tokens.of(batch.column("text")) for batch in slices(iter(found.to_batches()), "text")]
     toxic = found.column("toxic").to_numpy() == 1
+    del found
     return fit(tokens, toxic) if toxic.any() and not toxic.all() else None
 
 
