@@ -7,14 +7,14 @@ All stages take NULLs in any column, repeated rows and further columns, and retu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.decontamination import benchmark_blocks, with_matches
 from stratum.llm.exact_dedup import exact_duplicates
 from stratum.llm.mixing import label_weights, mix_sources
 from stratum.llm.near_dedup import near_duplicates
-from stratum.llm.text import keep_rows
+from stratum.llm.text import keep_rows, row_key
 from stratum.llm.toxicity import learn_toxicity, score_toxicity
 from stratum.session import scratch_path
 from stratum.sources.tables import read_table
@@ -54,9 +54,14 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     ``epoch`` counts a document's readings and ``epoch_words`` says how many of its words this one takes: all, but
     for the document at which the budget of its source ends.
     """
-    taken = mix_sources(docs, label_weights(read_table(spark, folder, "labels"))).where("taken > 0")
+    # The mix is worked out on keys and sizes; whole documents are moved once, to meet what is taken of them.
+    keyed = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("row_key"), "doc_id", "text", "source")
+    repeat = lambda order: F.row_number().over(Window.partitionBy("row_key").orderBy(order)).alias("repeat")
+    taken = mix_sources(keyed, label_weights(read_table(spark, folder, "labels")), carry=["row_key"]).select("document.row_key", "size", "taken")
+    taken = taken.select("row_key", "size", "taken", repeat("taken")).where("taken > 0")
+    rows = whole(docs).select("document", row_key(F.col("document.doc_id"), F.col("text")).alias("row_key")).select("document", "row_key", repeat("row_key"))
     epochs = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("epoch")
-    read = taken.select("document", "size", "taken", epochs)
+    read = rows.join(taken, ["row_key", "repeat"]).select("document", "size", "taken", epochs)
     return read.select("document.*", "epoch", F.least("size", F.col("taken") - (F.col("epoch") - 1) * F.col("size")).alias("epoch_words"))
 
 
