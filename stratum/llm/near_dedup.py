@@ -29,6 +29,8 @@ AGREE = 0.5
 # have to those that 5 % have, and no further: members of a large group of copies must still find each other.
 CELLS, CELL_BLOCK = 1 << 19, 1 << 12
 COMMON = (0.01, 0.05)
+# Bits of the filter that finds the texts to compare: a table of 16 MB at most, in rows of 32,768 bits.
+FILTER_BITS, ROW_BITS = 27, 15
 
 _random = np.random.default_rng(11)
 _gamma = np.sort(_random.gamma(2.0, 1.0, 1 << 21).astype(np.float32))
@@ -126,6 +128,20 @@ def similarity(one: pa.Array, other: pa.Array, weights: np.ndarray) -> np.ndarra
     return both / np.maximum(total, 1e-9)
 
 
+def may_be_in(rows: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``rows`` whose ``columns`` are in ``keys``, and a few others, without moving any row.
+
+    Every key sets one bit of a table of fixed size, which is sent to all tasks.  The more keys there are, the more
+    other rows pass too, so a join has to follow.
+    """
+    bit = F.shiftrightunsigned(F.xxhash64(*columns), 64 - FILTER_BITS)
+    block, place = F.shiftright(bit, ROW_BITS).alias("_block"), bit % (1 << ROW_BITS)
+    table = keys.select(block, place.alias("place")).groupBy("_block").agg(F.bitmap_construct_agg("place").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    marked = rows.withColumn("_block", block).join(F.broadcast(table), "_block")
+    return marked.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The class of near-duplicates of every row of (``doc_id``, ``text``).
 
@@ -169,9 +185,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     links = links.join(texts, "node").join(leaders, "leader").where(agree).select("node", "doc_id", "leader", "leader_id")
     links.write.parquet(f"{folder}/candidates")
 
-    # One row has each text: that of the smallest id.  Both joins read the same exchange of the texts.
+    # One row has each text: that of the smallest id.  Only texts with a link are moved.
     links = spark.read.parquet(f"{folder}/candidates")
-    whole = docs.where("node <> 0").select("doc_id", "text", "node")
+    linked = links.select("node", "doc_id").union(links.select("leader", "leader_id"))
+    may_be_in(docs.select("doc_id", "text", "node"), linked, ["node", "doc_id"]).write.parquet(f"{folder}/linked")
+    whole = spark.read.parquet(f"{folder}/linked")
     leaders = whole.select(F.col("doc_id").alias("leader_id"), F.col("text").alias("leader_text"), F.col("node").alias("leader"))
     compared = links.join(whole, (links["node"] == whole["node"]) & links["doc_id"].eqNullSafe(whole["doc_id"])).select(links["node"], links["leader"], links["leader_id"], "text")
     compared = compared.join(leaders, (compared["leader"] == leaders["leader"]) & compared["leader_id"].eqNullSafe(leaders["leader_id"])).select("node", compared["leader"], "text", "leader_text")

@@ -6,8 +6,9 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from stratum.llm import repeats
+from stratum.llm import near_dedup, repeats
 from stratum.llm.components import connected_components
 from stratum.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
 from stratum.llm.near_dedup import near_duplicates
@@ -117,3 +118,13 @@ def test_repeats_match_brute_force(spark, monkeypatch, bucket):
 
 def test_no_texts_have_no_repeats(spark):
     assert repeats.without_repeats(spark, spark.createDataFrame([], SCHEMA), ["doc_id"]).count() == 0
+
+
+def test_rows_in_a_filter_all_pass_and_few_others(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit("x").alias("text"))
+    keys = rows.where("doc_id is null or doc_id % 100 = 0")
+    passed = near_dedup.may_be_in(rows, keys, ["doc_id"])
+    assert passed.columns == rows.columns
+    found = [row["doc_id"] for row in passed.collect()]
+    assert {row["doc_id"] for row in keys.collect()} <= set(found) and len(found) == len(set(found)) < 220
+    assert near_dedup.may_be_in(rows, keys.limit(0), ["doc_id"]).count() == 0
