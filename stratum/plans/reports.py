@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.expressions import is_cancelled, is_confirmed, iso_day_of_week, month_start
+from stratum.functions.expressions import is_cancelled, is_confirmed, iso_day_of_week, month_start, ts_literal
 from stratum.operators.history import as_of
 from stratum.operators.incremental import latest_per_key
 from stratum.plans import models as M
@@ -343,7 +343,8 @@ def bookings_as_of(spark: SparkSession, folder: str, run_id: int = 36) -> DataFr
     """Bookings with listing and host attributes exactly as all three stood at one past instant."""
     t = run_load_ts(spark, folder, run_id)
     raw = raw_logs(spark, folder)
-    state = {e.name: as_of(M.snapshot_from_log(raw[e.name], e), t) for e in ENTITIES}
+    # The latest row loaded by then is the row as it stood: later loads are not read and no history is built.
+    state = {e.name: M.silver_from_log(raw[e.name].where(F.col("created_at") <= ts_literal(t)), e) for e in ENTITIES}
     b = state["bookings"].select("booking_id", "listing_id", "total_booking_amount", "booking_status")
     l = state["listings"].select(
         F.col("listing_id").alias("l_listing_id"),
