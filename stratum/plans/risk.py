@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stratum.functions.expressions import is_cancelled, is_confirmed, total_booking_amount, ts_literal
 from stratum.operators.incremental import latest_per_key
 from stratum.plans.layers import raw_logs, run_load_ts
+from stratum.session import scratch_path
 
 NUMERIC = ["nights_booked", "booking_amount", "cleaning_fee", "service_fee", "price_per_night", "accommodates"]
 
@@ -75,8 +76,10 @@ def fit_and_score(features: DataFrame, train_until) -> DataFrame:
 def cancellation_risk_model(spark: SparkSession, folder: str, train_run_id: int = 54) -> DataFrame:
     """Cancellation probability for every current booking, trained on bookings up to one run."""
     raw = raw_logs(spark, folder)
-    features = booking_features(raw["bookings"], raw["listings"])
-    return fit_and_score(features, run_load_ts(spark, folder, train_run_id))
+    # Stored once: scaling, fitting and scoring each read the features.
+    path = scratch_path(spark, "risk-features")
+    booking_features(raw["bookings"], raw["listings"]).write.parquet(path)
+    return fit_and_score(spark.read.parquet(path), run_load_ts(spark, folder, train_run_id))
 
 
 def roc_auc(scored: DataFrame, labels: DataFrame) -> float:
