@@ -2,8 +2,10 @@
 
 A text is its set of five-word shingles, weighted by how often it has them and how rare they are.  Improved
 consistent weighted sampling draws shingles so that two texts draw the same one with the probability of their
-weighted Jaccard similarity.  Texts that agree in a band of draws are candidates; each is compared with the first
-text of the band only, and a link counts once the similarity of the whole texts is verified.
+weighted Jaccard similarity.  Texts that agree in a band of draws are candidates, and a link counts once the
+similarity of the whole texts is verified.  Each text is compared with the first text of its bands, which settles most
+of them.  Texts of a band that are then still in different classes are compared with each other, those with the most
+common draws first, until no pair is left that could join two classes.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stratum.llm.components import connected_components
 from stratum.llm.text import Substrings, extended, lower_ascii, mix, row_key, slices, utf8, word_bounds
@@ -25,6 +28,10 @@ WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND = 16, 3
 # Pairs are verified if at least this share of their draws agrees (0.8 of them do so for a similarity of 0.8).
 AGREE = 0.5
+# Partners that a text is first compared with in each band after the first text, and how their number grows.
+PARTNERS, GROWTH = 2, 64
+# Texts of a band whose draws are compared in one task; larger bands are dealt into blocks.
+BLOCK = 4096
 # Shingles are counted by hash cell, as in a hashed TF-IDF.  Weights fall from shingles that 1 % of all documents
 # have to those that 5 % have, and no further: members of a large group of copies must still find each other.
 CELLS, CELL_BLOCK = 1 << 19, 1 << 12
@@ -142,6 +149,54 @@ def may_be_in(rows: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame
     return marked.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns)
 
 
+def open_bands(banded: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts (``node``, ``component``) of every ``band`` that has texts of several classes, in blocks.
+
+    A pair of different classes has a text outside the largest class of its band.  These texts ask: they are in all
+    blocks of the band, the others in their ``home`` block only.
+    """
+    placed = banded.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    largest = F.max_by("component", F.struct("n", "component")).alias("largest")
+    several = sizes.groupBy("band").agg(largest, F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("classes")).where("classes > 1")
+    asks, home = F.col("component") != F.col("largest"), F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = placed.join(several, "band").select("band", "node", "component", asks.alias("asks"), home.alias("home"), "blocks")
+    blocks = F.when(F.col("asks"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("home"))
+    return dealt.withColumn("block", F.explode(blocks)).select("band", "block", "node", "component", "asks", (F.col("home") == F.col("block")).alias("home"))
+
+
+def closest(texts: DataFrame, partners: int) -> DataFrame:
+    """The texts of other classes that each asking text has the most draws in common with, ``partners`` in each block.
+
+    Takes :func:`open_bands` with ``doc_id`` and ``draws``.  Pairs with too few common draws are left out; ``more``
+    says that a text has further partners.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        drawn = table.column("draws").combine_chunks().flatten().to_numpy().reshape(-1, BANDS * BAND)
+        component = table.column("component").to_numpy()
+        asks, home = (np.flatnonzero(table.column(c).to_numpy()) for c in ("asks", "home"))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
+        for some in np.array_split(asks, 1 + (len(asks) * len(home) >> 22)) if len(home) else []:
+            same = np.zeros((len(some), len(home)), np.uint8)
+            for own, others in zip(drawn[some].T, drawn[home].T):
+                same += own[:, None] == others
+            same[(same < AGREE * BANDS * BAND) | (component[some][:, None] == component[home])] = 0
+            best = np.argpartition(255 - same, min(partners, len(home)) - 1, axis=1)[:, :partners]
+            row, column = np.nonzero(np.take_along_axis(same, best, 1))
+            found.append((some[row], home[best[row, column]], (np.count_nonzero(same, axis=1) > partners)[row]))
+        one, other, more = map(np.concatenate, zip(*found))
+        node = table.column("node").to_numpy()
+        first, second = np.where(node[one] < node[other], (one, other), (other, one))
+        ids = table.column("doc_id")
+        return pa.table([pa.array(node[second]), ids.take(pa.array(second)), pa.array(node[first]), ids.take(pa.array(first)), pa.array(more)], pair.names)
+
+    kind = texts.schema["doc_id"].dataType
+    pair = StructType().add("node", "long").add("doc_id", kind).add("leader", "long").add("leader_id", kind).add("more", "boolean")
+    return texts.groupBy("band", "block").applyInArrow(compare, pair)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The class of near-duplicates of every row of (``doc_id``, ``text``).
 
@@ -176,31 +231,54 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     bands = [F.slice("draws", 1 + k * BAND, BAND) for k in range(BANDS)]
     pairs = [F.concat(bands[k], bands[(k + 1) % BANDS]) for k in range(BANDS)]
     keys = F.array(*(F.xxhash64(F.lit(k), band) for k, band in enumerate(bands + pairs)))
-    banded = texts.select("node", F.explode(keys).alias("band"))
-    banded.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n").write.parquet(f"{folder}/leaders")
-    links = banded.join(spark.read.parquet(f"{folder}/leaders"), "band").where("node <> leader").select("node", "leader").distinct()
+    banded = texts.select("node", F.posexplode(keys).alias("k", "band"))
+    banded.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").write.parquet(f"{folder}/leaders")
+    banded.join(spark.read.parquet(f"{folder}/leaders"), "band").write.parquet(f"{folder}/banded")
+    banded = spark.read.parquet(f"{folder}/banded")
+    links = banded.where("node <> leader").select("node", "leader").distinct()
 
     agree = F.size(F.filter(F.zip_with("draws", "leader_draws", lambda a, b: a == b), lambda x: x)) >= AGREE * BANDS * BAND
     leaders = texts.select(F.col("node").alias("leader"), F.col("doc_id").alias("leader_id"), F.col("draws").alias("leader_draws"))
     links = links.join(texts, "node").join(leaders, "leader").where(agree).select("node", "doc_id", "leader", "leader_id")
-    links.write.parquet(f"{folder}/candidates")
-
-    # One row has each text: that of the smallest id.  Only texts with a link are moved.
-    links = spark.read.parquet(f"{folder}/candidates")
-    linked = links.select("node", "doc_id").union(links.select("leader", "leader_id"))
-    may_be_in(docs.select("doc_id", "text", "node"), linked, ["node", "doc_id"]).write.parquet(f"{folder}/linked")
-    whole = spark.read.parquet(f"{folder}/linked")
-    leaders = whole.select(F.col("doc_id").alias("leader_id"), F.col("text").alias("leader_text"), F.col("node").alias("leader"))
-    compared = links.join(whole, (links["node"] == whole["node"]) & links["doc_id"].eqNullSafe(whole["doc_id"])).select(links["node"], links["leader"], links["leader_id"], "text")
-    compared = compared.join(leaders, (compared["leader"] == leaders["leader"]) & compared["leader_id"].eqNullSafe(leaders["leader_id"])).select("node", compared["leader"], "text", "leader_text")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(slices(batches, "text"), "leader_text"):
             good = similarity(batch.column("text"), batch.column("leader_text"), weights) >= SIMILARITY
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("leader")], ["a", "b"]).filter(pa.array(good))
 
-    compared.mapInArrow(verify, "a long, b long").write.parquet(f"{folder}/links")
-    classes = connected_components(spark, spark.read.parquet(f"{folder}/links"))
+    def compare(links: DataFrame, turn: int) -> None:
+        """Write those of the links whose whole texts are similar.  Only texts with a link are moved."""
+        # One row has each text: that of the smallest id.
+        linked = links.select("node", "doc_id").union(links.select("leader", "leader_id"))
+        may_be_in(docs.select("doc_id", "text", "node"), linked, ["node", "doc_id"]).write.parquet(f"{folder}/linked-{turn}")
+        whole = spark.read.parquet(f"{folder}/linked-{turn}")
+        leaders = whole.select(F.col("doc_id").alias("leader_id"), F.col("text").alias("leader_text"), F.col("node").alias("leader"))
+        compared = links.join(whole, (links["node"] == whole["node"]) & links["doc_id"].eqNullSafe(whole["doc_id"])).select(links["node"], links["leader"], links["leader_id"], "text")
+        compared = compared.join(leaders, (compared["leader"] == leaders["leader"]) & compared["leader_id"].eqNullSafe(leaders["leader_id"])).select("node", compared["leader"], "text", "leader_text")
+        compared.mapInArrow(verify, "a long, b long").write.parquet(f"{folder}/links-{turn}")
+
+    links.write.parquet(f"{folder}/candidates-0")
+    compare(spark.read.parquet(f"{folder}/candidates-0"), 0)
+    classes = connected_components(spark, spark.read.parquet(f"{folder}/links-0"))
+
+    # A band of two texts is settled, and texts that share two bands share each of them.
+    banded = banded.where((F.col("n") > 2) & (F.col("k") < BANDS)).select("node", "band")
+    turn, partners, more = 0, PARTNERS, True
+    while more:
+        turn += 1
+        asked = open_bands(banded, classes).join(texts, "node")
+        closest(asked, partners).write.parquet(f"{folder}/closest-{turn}")
+        found = spark.read.parquet(f"{folder}/closest-{turn}")
+        more = found.agg(F.max("more")).first()[0]
+        if more is None:  # no pair is left
+            break
+        compared = spark.read.parquet(*(f"{folder}/candidates-{k}" for k in range(turn))).select("node", "leader")
+        found.drop("more").distinct().join(compared, ["node", "leader"], "left_anti").write.parquet(f"{folder}/candidates-{turn}")
+        compare(spark.read.parquet(f"{folder}/candidates-{turn}"), turn)
+        if not spark.read.parquet(f"{folder}/links-{turn}").isEmpty():
+            classes = connected_components(spark, spark.read.parquet(*(f"{folder}/links-{k}" for k in range(turn + 1))))
+        partners *= GROWTH
+
     classed = signed.select(*own).join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classed.write.parquet(f"{folder}/classes")
     classed = spark.read.parquet(f"{folder}/classes")

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,23 @@ def test_near_duplicates_are_the_families(spark):
     assert sum(r.kept for r in got.values()) == len(first)
 
 
+def test_differently_edited_copies_match_brute_force(spark):
+    base, texts = prose(9, 200), []
+    for k in range(300):
+        words, draw = list(base), random.Random(k)
+        for at in draw.sample(range(200), 2):
+            words[at] = f"edit{k}at{at}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    weights, want = near_dedup.shingle_weights(docs), list(range(300))
+    for i in range(299):
+        close = near_dedup.similarity(pa.array([texts[i]] * (299 - i)), pa.array(texts[i + 1 :]), weights) >= near_dedup.SIMILARITY
+        joined = {want[i], *(want[i + 1 + j] for j in close.nonzero()[0])}
+        want = [min(joined) if c in joined else c for c in want]
+    got = {r.doc_id: r.class_id for r in near_duplicates(spark, docs).collect()}
+    assert [got[k] for k in range(300)] == want
+
+
 def test_near_duplicates_take_odd_rows(spark):
     got = near_duplicates(spark, spark.createDataFrame(odd_rows(), SCHEMA)).collect()
     assert len(got) == len(odd_rows())
