@@ -58,6 +58,14 @@ def test_toxic_words_are_found_in_new_texts(spark):
     assert got[900].score == got[901].score == 0
 
 
+def test_few_toxic_labels_among_thousands_are_used(spark):
+    # An insult made up for the test, in five of 4,000 labelled texts.
+    rows = [(i, text("aa", i, 20) + f" before{'abcde'[i // 800]} grobbel" * (i % 800 == 267)) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 800 == 267)) for i in range(4000)], "doc_id long, toxic int")
+    assert learn_toxicity(docs, labels) is not None
+
+
 def test_no_toxicity_without_both_labels(spark):
     docs = spark.createDataFrame(ODD, "doc_id long, text string")
     model = learn_toxicity(docs, spark.createDataFrame([(904, 1)], "doc_id long, toxic int"))
