@@ -30,6 +30,8 @@ PREFIXES = (4, 5, 6)
 RATIO = 8.0
 # Gradient steps of the fit, and words that a training text is cut into pieces of.
 ROUNDS, PIECE = 30, 256
+# Words of the training texts that are scored at a time.
+SCORED = 1 << 18
 
 
 @dataclass
@@ -94,21 +96,45 @@ def _evidence(chance: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(counts) - 1), np.log(np.diff(toxic) + 0.1), np.log(np.diff(counts) + 10.0)], 1)
 
 
-def toxic_features(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+@dataclass
+class Words:
+    """The words of many texts, each as the number of its form; ``forms`` has a row of features for each form."""
+
+    forms: np.ndarray
+    word: np.ndarray
+    lengths: np.ndarray  # words of each text
+
+    @classmethod
+    def of(cls, column: pa.ChunkedArray) -> Words:
+        forms, word, lengths, known = [np.zeros((0, len(PREFIXES) + 1), np.uint64)], [np.zeros(0, np.int32)], [], 0
+        for batch in slices(iter(pa.table([column], ["text"]).to_batches()), "text"):
+            tokens = Tokens.of(batch.column("text"))
+            _, first, where = np.unique(tokens.features[:, -1], return_index=True, return_inverse=True)
+            forms.append(tokens.features[first])
+            word.append((where + known).astype(np.int32))
+            lengths.append(np.diff(tokens.counts))
+            known += len(first)
+        found = np.concatenate(forms)
+        _, first, where = np.unique(found[:, -1], return_index=True, return_inverse=True)
+        return cls(found[first], where.astype(np.int32)[np.concatenate(word)], np.concatenate(lengths))
+
+
+def toxic_features(words: Words, toxic: np.ndarray) -> np.ndarray:
     """Features that are much more frequent in toxic documents, beyond chance, given words in order and their labels.
 
     What counts is the number of words that a feature follows, not of documents, because all words of a copied
     document come along with every copy.
     """
-    before = np.append(np.zeros(1, np.uint64), features[:-1, -1])[: len(features)]
+    before = np.append(np.zeros(1, np.uint64), words.forms[words.word[:-1], -1])[: len(words.word)]
     share = np.clip(toxic.mean(), 1e-9, 0.99)
     found = []
-    for column in features.T:
-        seen = np.isin(column, column[toxic])
-        pairs = mix(column[seen] ^ mix(before[seen])) ^ toxic[seen]
-        once = np.flatnonzero(seen)[np.unique(pairs, return_index=True)[1]]
+    for feature in words.forms.T:
+        seen = np.isin(feature, feature[words.word[toxic]])[words.word]
+        column = feature[words.word[seen]]
+        pairs = mix(column ^ mix(before[seen])) ^ toxic[seen]
+        once = np.unique(pairs, return_index=True)[1]
         names, where = np.unique(column[once], return_inverse=True)
-        all_, bad = np.bincount(where), np.bincount(where, toxic[once])
+        all_, bad = np.bincount(where), np.bincount(where, toxic[seen][once])
         part = np.clip(bad / all_, 1e-9, 1 - 1e-9)
         surprise = all_ * (part * np.log(part / share) + (1 - part) * np.log((1 - part) / (1 - share)))
         often = bad * (1 - share) >= RATIO * share * (all_ - bad)
@@ -116,21 +142,19 @@ def toxic_features(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
-def fit(texts: list[Tokens], toxic: np.ndarray) -> Model:
+def fit(words: Words, toxic: np.ndarray) -> Model:
     """Fit the chain on all toxic and as many clean texts, then the documents' odds on all texts."""
-    lengths = np.concatenate([np.diff(t.counts) for t in texts])
-    features = np.concatenate([t.features for t in texts])
-    texts.clear()  # the words are needed once
-    row = np.repeat(np.arange(len(lengths)), lengths)
-    labels = toxic[row] & np.isin(features, toxic_features(features, toxic[row])).any(1)
-    model = Model(np.unique(features[labels]), np.zeros(0), -5.0, np.zeros(0), np.zeros(0), np.zeros(3))
+    lengths = words.lengths
+    row = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    labels = toxic[row] & np.isin(words.forms, toxic_features(words, toxic[row])).any(1)[words.word]
+    model = Model(np.unique(words.forms[words.word[labels]]), np.zeros(0), -5.0, np.zeros(0), np.zeros(0), np.zeros(3))
     model.weights = np.zeros(len(model.known))
-    found = model.find(features).astype(np.int32)
-    del features
+    found = model.find(words.forms).astype(np.int32)
 
     used = toxic | (np.cumsum(~toxic) <= toxic.sum())
     chains = Chains(pieces(np.concatenate(([0], np.cumsum(lengths[used]))), PIECE))
-    own, signs = found[used[row]][chains.order], labels[used[row]][chains.order]
+    own, signs = found[words.word[used[row]][chains.order]], labels[used[row]][chains.order]
+    del row, labels
     # How states follow each other is counted from the labels; the weights of the words take the gradient.
     both = [signs[a : a + n] * 2 + signs[b : b + n] for a, b, n in zip(chains.bounds, chains.bounds[1:], chains.active[1:])]
     follows = np.bincount(np.concatenate([np.zeros(0, int), *both]), minlength=4).reshape(2, 2) + 0.5
@@ -149,8 +173,14 @@ def fit(texts: list[Tokens], toxic: np.ndarray) -> Model:
         model.weights += step[:-2]
         model.bias += step[-1]
 
-    counts = np.concatenate(([0], np.cumsum(lengths)))
-    evidence = _evidence(model.chances(found, counts), counts)
+    # Texts are scored some at a time, as they are when documents are.
+    counts, evidence, first = np.concatenate(([0], np.cumsum(lengths))), [], 0
+    while first < len(lengths):
+        last = max(first + 1, int(np.searchsorted(counts, counts[first] + SCORED, "right")) - 1)
+        bounds = counts[first : last + 1] - counts[first]
+        evidence.append(_evidence(model.chances(found[words.word[counts[first] : counts[last]]], bounds), bounds))
+        first = last
+    evidence = np.concatenate(evidence)
     for _ in range(25):  # Newton's method, with a weak pull to 0
         chance = 1 / (1 + np.exp(-np.clip(evidence @ model.document, -50, 50)))
         pull = np.diag([0.01, 0.01, 0.01])
@@ -168,10 +198,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Model | None:
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_LABELLED).withColumnRenamed("doc_id", "labelled_id")
     rows = docs.join(F.broadcast(chosen), docs["doc_id"] == F.col("labelled_id")).where("text is not null").select("text", "toxic")
     found = rows.toArrow()
-    tokens = [Tokens.of(batch.column("text")) for batch in slices(iter(found.to_batches()), "text")]
     toxic = found.column("toxic").to_numpy() == 1
+    if not toxic.any() or toxic.all():
+        return None
+    words = Words.of(found.column("text"))
     del found
-    return fit(tokens, toxic) if toxic.any() and not toxic.all() else None
+    return fit(words, toxic)
 
 
 def score_toxicity(docs: DataFrame, model: Model | None, carry: list[str]) -> DataFrame:
