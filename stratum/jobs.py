@@ -71,6 +71,8 @@ JOBS: dict[str, Job] = {
     "hourly_refresh": runs.hourly_refresh,
     "refresh_restart_after_stop": runs.refresh_restart_after_stop,
     "hourly_refresh_from_files": runs.hourly_refresh_from_files,
+    "next_day_mart_changes": runs.next_day_mart_changes,
+    "snapshot_as_of_range": reports.snapshot_as_of_range,
     # landing files
     "csv_field_split": ingest.csv_field_split,
     "file_pattern_select": ingest.file_pattern_select,
@@ -82,6 +84,7 @@ JOBS: dict[str, Job] = {
     "load_bookings_files": ingest.load_bookings_files,
     "load_named_file": ingest.load_named_file,
     "load_new_files_only": ingest.load_new_files_only,
+    "initial_load": ingest.initial_load,
     # streams over the booking log
     "stream_bookings_upsert": stream_bookings.stream_bookings_upsert,
     "stream_hourly_load_totals": stream_bookings.stream_hourly_load_totals,

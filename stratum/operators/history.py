@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.expressions import open_end, ts_literal, version_id
@@ -89,7 +89,53 @@ def scd2_merge(
     return closed.unionByName(new_versions.select(*history.columns))
 
 
+def opened(current: DataFrame, key: str, updated_at: str = "created_at") -> DataFrame:
+    """Current rows as open versions."""
+    return _with_history_columns(current, key, updated_at, open_end())
+
+
+def ended(versions: DataFrame, updated_at: str = "created_at") -> DataFrame:
+    """Versions beside the newer row that replaces them (``_new``, NULL if none does), ending when that begins."""
+    return versions.withColumn("valid_to", F.coalesce(F.col(f"_new.{updated_at}"), F.col("valid_to")))
+
+
 def as_of(history: DataFrame, at: dt.datetime) -> DataFrame:
     """Each key as it stood at ``at``: versions with valid_from <= at < valid_to."""
     t = ts_literal(at)
     return history.where((F.col("valid_from") <= t) & (t < F.col("valid_to")))
+
+
+# Longest period that versions are laid out by: 2^20 hours are more than a century.
+LEVELS = 20
+PERIOD = ["period_level", "period"]
+
+
+def _hours(time: Column) -> Column:
+    return F.timestamp_diff("HOUR", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+
+
+def by_period(history: DataFrame) -> DataFrame:
+    """``history`` with the smallest period that holds each version's whole validity, to partition a stored table by.
+
+    Periods of level n are 2^n hours long and follow each other from 1970.  Open versions are of level -1, by the hour
+    at which they begin.
+    """
+    first, last = _hours(F.col("valid_from")), _hours(F.col("valid_to") - F.expr("interval 1 microsecond"))
+    differ = F.bin(first.bitwiseXOR(last))
+    level = F.when(F.col("valid_to") == open_end(), -1).when(first == last, 0).otherwise(F.least(F.length(differ), F.lit(LEVELS)))
+    placed = history.withColumn("period_level", level.cast("int")).withColumn("_first", first)
+    return placed.withColumn("period", F.expr("shiftright(_first, greatest(period_level, 0))").cast("long")).drop("_first")
+
+
+def overlapping(stored: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """The versions of a table partitioned :func:`by_period` that were valid at some time in ``[start, end)``.
+
+    Only partitions of periods that overlap the interval are read: a few for each level, however long the history is.
+    """
+    hour = lambda t: (t - dt.datetime(1970, 1, 1)) // dt.timedelta(hours=1)
+    level, period = F.col("period_level"), F.col("period")
+    near = (level == -1) & (period <= hour(end))
+    for n in range(LEVELS):
+        near = near | (level == n) & period.between(hour(start) >> n, hour(end) >> n)
+    near = near | (level == LEVELS)
+    return stored.where(near & (F.col("valid_from") < ts_literal(end)) & (F.col("valid_to") > ts_literal(start))).drop(*PERIOD)

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.expressions import DEFAULT_FLOOR, ts_literal
@@ -99,11 +100,14 @@ def upsert(target: DataFrame | None, delta: DataFrame, key: str | Sequence[str])
     A key present in ``delta`` takes the delta row entirely, NULL attributes
     included; other target rows are kept; nothing is deleted.  ``delta`` must
     hold at most one row per key (reduce it with :func:`latest_per_key`).
+    NULL keys are equal to each other.
     """
     if target is None:
         return delta
     keys = _as_list(key)
-    kept = target.join(delta.select(*keys), on=keys, how="left_anti")
+    new = delta.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    same = reduce(Column.__and__, [target[k].eqNullSafe(new[f"_new_{k}"]) for k in keys])
+    kept = target.join(new, same, "left_anti")
     return kept.unionByName(delta.select(*target.columns))
 
 

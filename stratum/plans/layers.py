@@ -22,7 +22,7 @@ from stratum.plans.pipeline import MART, Refresh, dim_name, silver_name, snapsho
 from stratum.schemas import BOOKINGS, ENTITIES, HOSTS, LISTINGS, Entity
 from stratum.session import scratch_path
 from stratum.sources.tables import read_raw, read_table
-from stratum.sources.warehouse import Warehouse
+from stratum.sources.warehouse import Warehouse, buckets_for
 
 
 def raw_logs(spark: SparkSession, folder: str, entities=ENTITIES) -> dict[str, DataFrame]:
@@ -48,7 +48,7 @@ def replay(
     after the ``through`` stage and leaves out the stages in ``skip``.
     Returns the scratch warehouse.
     """
-    wh = Warehouse(spark, scratch_path(spark, purpose))
+    wh = Warehouse(spark, scratch_path(spark, purpose), buckets_for(*raw.values()))
     refresh = Refresh(spark, wh, raw, entities=entities, skip=skip)
     times = sorted(set().union(*[set(refresh.raw_load_times(e)) for e in entities]))
     for i, t in enumerate(times, start=1):

@@ -7,6 +7,8 @@ what the run-by-run incremental refresh in :mod:`stratum.plans.pipeline` converg
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -212,9 +214,13 @@ def fact_from_logs(bookings: DataFrame, listings: DataFrame, hosts: DataFrame) -
     return fact_lineage(bookings, listings, hosts).select(*FACT_COLUMNS)
 
 
-def fact_from_current(bookings_delta: DataFrame, listings_now: DataFrame, hosts_now: DataFrame) -> DataFrame:
+def fact_from_current(
+    bookings_delta: DataFrame, listings_now: DataFrame, hosts_now: DataFrame, carry: Sequence[str] = ()
+) -> DataFrame:
     """Fact rows for new silver bookings joined to the listings and hosts as they stand now.
 
+    ``carry`` names further booking columns to keep.
+
     Left joins with explicit conditions: the listing id comes from the listing
     side and the host id from the host side, so an unknown listing or host
     leaves its ids NULL instead of keeping the booking's.
@@ -237,6 +243,7 @@ def fact_from_current(bookings_delta: DataFrame, listings_now: DataFrame, hosts_
         F.col("l_price_per_night").alias("price_per_night"),
         F.col("h_host_id").alias("host_id"),
         F.col("h_response_rate").alias("response_rate"),
+        *carry,
     )
 
 

@@ -3,29 +3,31 @@
 Each run sees the raw rows loaded up to its load time and moves every layer
 forward with high-water-mark filters and keyed merges, so a run that stopped
 part-way is caught up by the next one from the tables as they were left.
-Stages whose input has nothing newer than their target are skipped (a no-op
-rerun writes nothing).
+The marks lie with the tables: a run in another session goes on where the
+last one ended.  Stages whose input has nothing newer than their target are
+skipped (a no-op rerun writes nothing).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from dataclasses import dataclass, field
+from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.functions.expressions import DEFAULT_FLOOR, ts_literal
-from stratum.operators.history import scd2_merge
-from stratum.operators.incremental import latest_per_key, upsert
+from stratum.functions.expressions import open_end, ts_literal
+from stratum.operators.history import ended, opened
+from stratum.operators.incremental import latest_per_key
 from stratum.operators.quality import NULL_CHECKS, Check, run_checks
 from stratum.plans import models as M
 from stratum.schemas import BOOKINGS, ENTITIES, HOSTS, LISTINGS, Entity
-from stratum.sources.warehouse import Warehouse
+from stratum.sources.warehouse import BUCKET, SETTLED, Warehouse
 
 STAGES = ("load", "source_gate", "bronze", "silver", "dimensions", "fact", "mart", "snapshots", "model_gate")
 
@@ -74,16 +76,20 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _max_of(df: DataFrame | None, column: str):
-    if df is None:
-        return None
-    return df.agg(F.max(column).alias("m")).first()["m"]
-
-
 def _newer(source: DataFrame, mark, column: str = "created_at") -> DataFrame:
     return source if mark is None else source.where(F.col(column) > ts_literal(mark))
 
 
+@dataclass
+class Changes:
+    """The current rows of the keys delivered after ``since`` and up to ``until``, with their buckets."""
+
+    since: dt.datetime | None
+    until: dt.datetime | None
+    rows: DataFrame
+    buckets: list[int]
+
+
 class Refresh:
     """Runs of the layered refresh against one warehouse.
 
@@ -91,10 +97,11 @@ class Refresh:
     output); a run at ``load_ts`` only sees rows with ``created_at <= load_ts``.
     ``source_checks`` / ``model_checks`` are the gates' suites.
 
-    High-water marks are read from a target the first time it is needed and
-    then tracked in memory: the refresh is the warehouse's only writer, and
-    after a merge a layer's mark equals its input's mark.  The three entities'
-    stages are independent and are submitted as concurrent Spark jobs.
+    A run reduces what an entity delivered to one row per key once and stores
+    it for all stages of the run that merge it.  If a stage is further behind,
+    it takes the rows that it lacks from the stored silver table.  Independent
+    tables are written by concurrent Spark jobs, and become visible in the
+    order of the stages.
     """
 
     def __init__(
@@ -116,10 +123,11 @@ class Refresh:
         self.entities = [e for e in entities if e.name in self.raw]
         self.parallelism = parallelism
         self.skip = skip
-        self._marks: dict[str, object] = {}
-        self._raw_times: dict[str, list] = {}
-        self._gate_counts: dict[tuple, int] = {}
-        self._gate_ts = None
+        self._arrivals: dict[str, dict[dt.datetime, dict[str, int]]] = {}
+        self._changes: dict[str, Changes] = {}
+        self._reading = {e.name: Lock() for e in ENTITIES}
+        self._built: dict[str, tuple] = {}
+        self._model_report: list[tuple] = []
         self._report: list[tuple] = []
 
     def reopened(self) -> Refresh:
@@ -127,32 +135,36 @@ class Refresh:
         warehouse = Warehouse(self.spark, self.wh.root)
         return Refresh(self.spark, warehouse, self.raw, self.source_checks, self.model_checks, self.entities, self.parallelism, self.skip)
 
+    # ------------------------------------------------------------ the raw logs
+    def _count(self, e: Entity, rows: DataFrame) -> dict[dt.datetime, dict[str, int]]:
+        """Rows, and NULLs in each column that a source check looks at, by load time."""
+        columns = sorted({c.column_name for c in self.source_checks if c.table_name == e.raw_table and c.column_name})
+        nulls = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns]
+        counted = rows.where(F.col("created_at").isNotNull()).groupBy("created_at").agg(F.count(F.lit(1)).alias("rows"), *nulls)
+        return {r["created_at"]: r.asDict() for r in counted.collect()}
+
+    def arrivals(self, e: Entity) -> dict[dt.datetime, dict[str, int]]:
+        """What each load delivered to a raw log: one entry per run that loaded rows, counted in one scan."""
+        if e.name not in self._arrivals:
+            self._arrivals[e.name] = self._count(e, self.raw[e.name])
+        return self._arrivals[e.name]
+
     def raw_load_times(self, e: Entity) -> list:
-        """Distinct load times in a raw log, read once: one per run that delivered rows."""
-        if e.name not in self._raw_times:
-            rows = self.raw[e.name].select("created_at").distinct().collect()
-            self._raw_times[e.name] = sorted(r[0] for r in rows if r[0] is not None)
-        return self._raw_times[e.name]
-
-    def set_raw(self, e: Entity, df: DataFrame, new_load_times: list) -> None:
-        """Replace an entity's raw log (after the load stage appended to it) and note its new load times."""
-        self.raw[e.name] = df
-        times = self._raw_times.setdefault(e.name, [])
-        for t in new_load_times:
-            if t not in times:
-                times.append(t)
-        times.sort()
-
-    # ------------------------------------------------------------ marks
-    def mark(self, name: str, column: str = "created_at"):
-        """Largest load time in a stored table (None when the table does not exist)."""
-        if name not in self._marks:
-            target = self.wh.read(name)
-            self._marks[name] = None if target is None else (_max_of(target, column) or DEFAULT_FLOOR)
-        return self._marks[name]
+        """Distinct load times in a raw log, in order."""
+        return sorted(self.arrivals(e))
+
+    def add_raw(self, e: Entity, log: DataFrame, load_ts: dt.datetime) -> None:
+        """Take note that a load has appended rows stamped ``load_ts`` to an entity's raw ``log``."""
+        self.arrivals(e)
+        self.raw[e.name] = log
+        self._arrivals[e.name].update(self._count(e, log.where(F.col("created_at") == ts_literal(load_ts))))
 
+    def visible_raw(self, e: Entity, load_ts: dt.datetime) -> DataFrame:
+        return self.raw[e.name].where(F.col("created_at") <= ts_literal(load_ts))
+
+    # ------------------------------------------------------------ running stages
     def _steps(self, steps, res: "RunResult") -> None:
-        """Run independent stages concurrently; record the tables they wrote."""
+        """Run independent steps concurrently; record the tables they wrote."""
         outcomes = self._each(lambda step: step[1](), steps)
         res.written.extend(name for (name, _), wrote in zip(steps, outcomes) if wrote)
 
@@ -162,164 +174,148 @@ class Refresh:
         with ThreadPoolExecutor(max_workers=self.parallelism) as pool:
             return list(pool.map(fn, items))
 
-    # ------------------------------------------------------------ stages
-    def visible_raw(self, e: Entity, load_ts: dt.datetime) -> DataFrame:
-        return self.raw[e.name].where(F.col("created_at") <= ts_literal(load_ts))
-
-    def _record(self, run_id: int, gate: str, report: DataFrame) -> list:
-        """Evaluate a gate's report (a handful of rows), keep it for the run's check report, return it."""
-        rows = [r.asDict() for r in report.collect()]
-        stored = [(run_id, gate, r["rule_id"], r["check_name"], r["table_name"], r["column_name"], r["failures"]) for r in rows]
+    def _record(self, run_id: int, gate: str, rows: Iterable[tuple]) -> list:
+        """Keep a gate's results (a handful of rows) for the run's check report and return them."""
+        stored = [(run_id, gate, *row) for row in rows]
         self._report.extend(stored)
         return [dict(zip(REPORT_SCHEMA.fieldNames(), t)) for t in stored]
 
+    # ------------------------------------------------------------ stages
     def source_gate(self, run_id: int, load_ts: dt.datetime) -> list:
         """Source checks over the raw rows loaded up to ``load_ts``.
 
-        NULL-key and emptiness checks are sums over rows, and the raw logs
-        only grow with rows stamped at their load time, so each run counts
-        just the rows loaded since the previous gate (a load-time range the
-        scan prunes by) and adds them to the running totals.  Other check
-        types are evaluated over the whole visible tables.
+        NULL-key and emptiness checks are sums over the loads, which were
+        counted in one scan.  Other check types are evaluated over the whole
+        visible tables.
         """
-        additive = all(c.check_type in (*NULL_CHECKS, "not_empty") for c in self.source_checks)
-        if not additive:
+        if not all(c.check_type in (*NULL_CHECKS, "not_empty") for c in self.source_checks):
             tables = {e.raw_table: self.visible_raw(e, load_ts) for e in ENTITIES}
-            return self._record(run_id, "source", run_checks(self.source_checks, tables))
-        since = self._gate_ts
-        parts = []
-        for e in ENTITIES:
-            delta = self.visible_raw(e, load_ts)
-            if since is not None:
-                delta = delta.where(F.col("created_at") > ts_literal(since))
-            columns = sorted({c.column_name for c in self.source_checks if c.table_name == e.raw_table and c.column_name})
-            aggs = [F.count(F.lit(1)).alias("rows")] + [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns]
-            counted = delta.agg(*aggs)
-            pairs = [F.struct(F.lit("rows").alias("what"), F.col("rows").alias("n"))] + [
-                F.struct(F.lit(f"null_{c}").alias("what"), F.col(f"null_{c}").alias("n")) for c in columns
-            ]
-            parts.append(counted.select(F.lit(e.raw_table).alias("table_name"), F.inline(F.array(*pairs))))
-        for r in reduce(DataFrame.unionByName, parts).collect():
-            key = (r["table_name"], r["what"])
-            self._gate_counts[key] = self._gate_counts.get(key, 0) + r["n"]
-        self._gate_ts = load_ts if since is None or load_ts > since else since
+            return self._record(run_id, "source", run_checks(self.source_checks, tables).collect())
+        logs = {e.raw_table: [n for t, n in self.arrivals(e).items() if t <= load_ts] for e in ENTITIES}
         rows = []
         for c in self.source_checks:
             if c.check_type == "not_empty":
-                failures = 1 if self._gate_counts.get((c.table_name, "rows"), 0) == 0 else 0
+                failures = 0 if any(n["rows"] for n in logs[c.table_name]) else 1
             else:
-                failures = self._gate_counts.get((c.table_name, f"null_{c.column_name}"), 0)
+                failures = sum(n[f"null_{c.column_name}"] for n in logs[c.table_name])
             rows.append((c.rule_id, c.check_type, c.table_name, c.column_name, failures))
-        report = self.spark.createDataFrame(
-            rows, "rule_id bigint, check_name string, table_name string, column_name string, failures bigint"
-        )
-        return self._record(run_id, "source", report)
+        return self._record(run_id, "source", rows)
 
     def skipped_model_gate(self, run_id: int) -> list:
         """Model checks of a run whose models were skipped: failures unknown (NULL)."""
-        rows = [(c.rule_id, c.check_type, c.table_name, c.column_name, None) for c in self.model_checks]
-        report = self.spark.createDataFrame(
-            rows, "rule_id bigint, check_name string, table_name string, column_name string, failures bigint"
-        )
-        return self._record(run_id, "model", report)
+        return self._record(run_id, "model", [(c.rule_id, c.check_type, c.table_name, c.column_name, None) for c in self.model_checks])
 
     def bronze(self, e: Entity, load_ts: dt.datetime) -> bool:
         """Append raw rows newer than bronze's mark; False when there are none."""
         name = bronze_name(e)
-        mark = self.mark(name)
+        mark = self.wh.mark(name)
         pending = [t for t in self.raw_load_times(e) if t <= load_ts and (mark is None or t > mark)]
-        if not pending:
-            return False
-        newest = pending[-1]
-        self.wh.append(name, _newer(self.visible_raw(e, load_ts), mark))
-        self._marks[name] = newest
-        return True
+        if pending:
+            self.wh.append(name, _newer(self.visible_raw(e, load_ts), mark), pending[-1])
+        return bool(pending)
+
+    def _keep(self, e: Entity, since, until, rows: DataFrame) -> Changes:
+        rows = self.wh.overwrite(f"changed_{e.name}", self.wh.placed(rows, e.key), until)
+        self._changes[e.name] = Changes(since, until, rows, self.wh.touched(rows))
+        return self._changes[e.name]
+
+    def changes(self, e: Entity, since: dt.datetime | None) -> Changes:
+        """The silver rows newer than ``since``: those the run has just merged, or else read from the table."""
+        until = self.wh.mark(silver_name(e))
+        with self._reading[e.name]:
+            kept = self._changes.get(e.name)
+            if kept and (kept.since, kept.until) == (since, until):
+                return kept
+            return self._keep(e, since, until, _newer(self.wh.read(silver_name(e)), since))
+
+    def _behind(self, name: str, source: str) -> bool:
+        """Whether ``source`` has rows that the table ``name`` lacks."""
+        newest, mark = self.wh.mark(source), self.wh.mark(name)
+        return newest is not None and (mark is None or newest > mark)
 
     def silver(self, e: Entity) -> bool:
         """Merge the latest bronze row per key among rows newer than silver's mark."""
-        source_mark = self.mark(bronze_name(e))
         name = silver_name(e)
-        mark = self.mark(name)
-        if source_mark is None or (mark is not None and source_mark <= mark):
+        if not self._behind(name, bronze_name(e)):
             return False
-        bronze = self.wh.read(bronze_name(e))
-        delta = M.SILVER[e.name](latest_per_key(_newer(bronze, mark), e.key))
-        self.wh.overwrite(name, upsert(self.wh.read(name), delta, e.key))
-        self._marks[name] = source_mark
+        since, until = self.wh.mark(name), self.wh.mark(bronze_name(e))
+        new = _newer(self.wh.read(bronze_name(e), newer_than=since), since)
+        delta = self._keep(e, since, until, M.SILVER[e.name](latest_per_key(new, e.key)))
+        self.wh.merge(name, delta.rows, e.key, until, delta.buckets)
         return True
 
     def dimension(self, e: Entity) -> bool:
-        """Merge silver rows newer than the dimension's load-time column."""
-        source_mark = self.mark(silver_name(e))
+        """Merge silver rows newer than the dimension's mark."""
         name = dim_name(e)
-        mark = self.mark(name, M.DIMENSION_TIME[e.name])
-        if source_mark is None or (mark is not None and source_mark <= mark):
+        if not self._behind(name, silver_name(e)):
             return False
-        silver = self.wh.read(silver_name(e))
-        delta = M.DIMENSION[e.name](_newer(silver, mark))
-        self.wh.overwrite(name, upsert(self.wh.read(name), delta, e.key))
-        self._marks[name] = source_mark
+        delta = self.changes(e, self.wh.mark(name))
+        self.wh.merge(name, self.wh.with_bucket(M.DIMENSION[e.name](delta.rows), e.key), e.key, delta.until, delta.buckets)
         return True
 
     def fact(self) -> bool:
         """Join only bookings newer than the fact's mark to the listings and hosts as they stand."""
-        source_mark = self.mark(silver_name(BOOKINGS))
-        mark = self.mark(FACT)
-        if source_mark is None or (mark is not None and source_mark <= mark):
+        if not self._behind(FACT, silver_name(BOOKINGS)):
             return False
-        bookings = self.wh.read(silver_name(BOOKINGS))
-        listings = self.wh.read(silver_name(LISTINGS))
-        hosts = self.wh.read(silver_name(HOSTS))
+        delta = self.changes(BOOKINGS, self.wh.mark(FACT))
+        listings, hosts = self.wh.read(silver_name(LISTINGS)), self.wh.read(silver_name(HOSTS))
         if listings is None:
             listings = self.spark.createDataFrame([], M.silver_listings(self.raw["listings"]).schema)
         if hosts is None:
             hosts = self.spark.createDataFrame([], M.silver_hosts(self.raw["hosts"]).schema)
-        delta = M.fact_from_current(_newer(bookings, mark), listings, hosts)
-        self.wh.overwrite(FACT, upsert(self.wh.read(FACT), delta, "booking_id"))
-        self._marks[FACT] = source_mark
+        rows = M.fact_from_current(delta.rows.drop(BUCKET), listings, hosts)
+        # The joins deal the rows anew, so they are brought back into their buckets.
+        self.wh.merge(FACT, self.wh.placed(rows, "booking_id"), "booking_id", delta.until, delta.buckets, keys=delta.rows)
         return True
 
+    def _sources(self, *names: str) -> tuple:
+        return tuple(self.wh.version(name) for name in names)
+
     def mart(self) -> bool:
         """Rebuild the whole mart from the fact and the dimensions, laid out by booking date."""
-        fact = self.wh.read(FACT)
-        dims = [self.wh.read(dim_name(e)) for e in (BOOKINGS, LISTINGS, HOSTS)]
-        if fact is None or any(d is None for d in dims):
+        dims = [dim_name(e) for e in (BOOKINGS, LISTINGS, HOSTS)]
+        sources = self._sources(FACT, *dims)
+        if None in sources or sources == self._built.get(MART):
             return False
-        self.wh.overwrite(MART, M.clustered_by(M.obt(fact, *dims), "booking_date", "booking_id"))
+        rows = M.obt(self.wh.read(FACT), *[self.wh.read(d) for d in dims])
+        self.wh.overwrite(MART, M.clustered_by(rows, "booking_date", "booking_id"), self.wh.mark(FACT))
+        self._built[MART] = sources
         return True
 
-    def snapshot(self, e: Entity) -> bool:
-        """Merge the current silver rows into the history, closing versions at newer load times."""
-        source_mark = self.mark(silver_name(e))
+    def snapshot(self, e: Entity) -> Callable[[], None] | None:
+        """Write a version for each silver row newer than the history's mark; the returned function makes them visible.
+
+        Open versions lie in buckets.  Those that end are written once more, among the closed ones, and never again.
+        """
         name = snapshot_name(e)
-        mark = self.mark(name, "valid_from")
-        if source_mark is None or (mark is not None and source_mark <= mark):
-            return False
-        history = self.wh.read(name)
-        self.wh.overwrite(name, scd2_merge(history, self.wh.read(silver_name(e)), e.key))
-        self._marks[name] = source_mark
-        return True
+        if not self._behind(name, silver_name(e)):
+            return None
+        delta = self.changes(e, self.wh.mark(name))
+        rows = self.wh.with_bucket(opened(delta.rows.drop(BUCKET), e.key), e.key)
+        return self.wh.merge(name, rows, e.key, delta.until, delta.buckets, delta.rows.select(e.key, "created_at"), settle=ended, commit=False)
 
     def model_tables(self) -> dict[str, DataFrame]:
-        return {
-            "fact": self.wh.read(FACT),
-            "dim_listings": self.wh.read("dim_listings"),
-            "dim_hosts": self.wh.read("dim_hosts"),
-            "dim_bookings": self.wh.read("dim_bookings"),
-        }
+        return {name: self.wh.read(name) for name in (FACT, "dim_listings", "dim_hosts", "dim_bookings")}
 
     def model_gate(self, run_id: int) -> list:
+        """Checks of the fact and the dimensions; a run that changed neither repeats the results of the last one."""
         tables = self.model_tables()
         if any(v is None for v in tables.values()):
             return self.skipped_model_gate(run_id)
-        return self._record(run_id, "model", run_checks(self.model_checks, tables))
+        sources = self._sources(*tables)
+        if sources != self._built.get(CHECK_REPORT):
+            self._model_report = run_checks(self.model_checks, tables).collect()
+            self._built[CHECK_REPORT] = sources
+        return self._record(run_id, "model", self._model_report)
 
     # ------------------------------------------------------------ one run
     def run(self, run_id: int, load_ts: dt.datetime, stop_after: str | None = None) -> RunResult:
         """One run, whose check report is stored once it has ended; see :meth:`run_stages`."""
         res = self.run_stages(run_id, load_ts, stop_after)
         if self._report:
-            self.wh.append(CHECK_REPORT, self.spark.createDataFrame(self._report, REPORT_SCHEMA).coalesce(1))
+            rows = pa.Table.from_pylist([dict(zip(REPORT_SCHEMA.names, row)) for row in self._report])
+            report = self.spark.createDataFrame(rows, REPORT_SCHEMA)
+            self.wh.append(CHECK_REPORT, report, load_ts)
             self._report = []
         return res
 
@@ -331,58 +327,86 @@ class Refresh:
         rolled back.
         """
         res = RunResult(load_ts)
+        whole_model = len(self.entities) == len(ENTITIES)
 
-        def done(stage: str) -> bool:
-            res.stages.append(stage)
-            return stop_after == stage
-
-        if done("load"):
-            return res
-        if self.source_checks:
-            res.source_report = self.source_gate(run_id, load_ts)
-        res.source_passed = all((r["failures"] or 0) == 0 for r in res.source_report)
-        if not res.source_passed:
-            if self.model_checks:
+        def gate_sources() -> bool:
+            if self.source_checks:
+                res.source_report = self.source_gate(run_id, load_ts)
+            res.source_passed = all((r["failures"] or 0) == 0 for r in res.source_report)
+            if not res.source_passed and self.model_checks:
                 self.skipped_model_gate(run_id)
-            return res
-        if done("source_gate"):
-            return res
-        for e, wrote in zip(self.entities, self._each(lambda x: self.bronze(x, load_ts), self.entities)):
-            if wrote:
-                res.written.append(bronze_name(e))
-        if done("bronze"):
-            return res
-        for e, wrote in zip(self.entities, self._each(self.silver, self.entities)):
-            if wrote:
-                res.written.append(silver_name(e))
-        if done("silver"):
-            return res
-        whole_model = len(self.entities) == len(ENTITIES)
-        steps = [] if "dimensions" in self.skip else [(dim_name(e), lambda e=e: self.dimension(e)) for e in self.entities]
-        if whole_model and stop_after != "dimensions":
-            steps.append((FACT, self.fact))
-        # Histories only need silver, so they are merged beside the dimensions unless the run stops before them.
-        histories = [(snapshot_name(e), lambda e=e: self.snapshot(e)) for e in self.entities]
-        if stop_after in (None, "snapshots"):
-            steps += histories
-        self._steps(steps, res)
-        if done("dimensions"):
-            return res
-        if done("fact"):
-            return res
-        # The mart and the model gate both only read the fact and the dimensions.
-        steps = [(MART, self.mart)] if whole_model else []
-        gate = []
-        if stop_after is None and self.model_checks and whole_model:
-            steps.append((CHECK_REPORT, lambda: gate.extend(self.model_gate(run_id)) or True))
-        self._steps(steps, res)
-        res.model_report = gate
-        for stage in ("mart", "snapshots", "model_gate"):
-            if done(stage):
-                return res
+            return res.source_passed
+
+        def gate_models() -> None:
+            if self.model_checks and whole_model:
+                res.model_report = self.model_gate(run_id)
+
+        def layer(name_of, step):
+            return lambda: self._steps([(name_of(e), lambda e=e: step(e)) for e in self.entities], res)
+
+        versions: list[tuple[str, Callable[[], None] | None]] = []
+
+        def from_silver() -> None:
+            """Dimensions, fact and histories only read silver: all are written side by side, the histories unseen as yet."""
+            steps = [] if "dimensions" in self.skip else [(dim_name(e), lambda e=e: self.dimension(e)) for e in self.entities]
+            if whole_model and stop_after != "dimensions":
+                steps.append((FACT, self.fact))
+            if stop_after in (None, "snapshots", "model_gate"):
+                write = lambda e: versions.append((snapshot_name(e), self.snapshot(e)))
+                steps += [("", lambda e=e: write(e)) for e in self.entities]
+            self._steps(steps, res)
+
+        def publish_versions() -> None:
+            for name, publish in versions:
+                if publish:
+                    publish()
+                    res.written.append(name)
+
+        work = {
+            "load": lambda: None,
+            "source_gate": gate_sources,
+            "bronze": layer(bronze_name, lambda e: self.bronze(e, load_ts)),
+            "silver": layer(silver_name, self.silver),
+            "dimensions": from_silver,
+            "fact": lambda: None,
+            "mart": lambda: self._steps([(MART, self.mart)] if whole_model else [], res),
+            "snapshots": publish_versions,
+            "model_gate": gate_models,
+        }
+        for stage in STAGES:
+            if work[stage]() is False:
+                break
+            res.stages.append(stage)
+            if stage == stop_after:
+                break
         return res
 
 
+def store_from_logs(wh: Warehouse, raw: Mapping[str, DataFrame], until: dt.datetime) -> None:
+    """Fill an empty warehouse as its runs up to ``until`` would have left it, in one pass for each table.
+
+    This is how a warehouse starts from a long archive; later runs go on from the marks that it stores.
+    """
+    logs = {e.name: raw[e.name].where(F.col("created_at") <= ts_literal(until)) for e in ENTITIES}
+
+    def merge(name: str, rows: DataFrame, e: Entity, mark: dt.datetime) -> None:
+        wh.merge(name, wh.placed(rows, e.key), e.key, mark)
+
+    for e in ENTITIES:
+        newest = logs[e.name].agg(F.max("created_at")).first()[0]
+        if newest is not None:
+            wh.append(bronze_name(e), logs[e.name], newest)
+            bronze = wh.read(bronze_name(e))
+            merge(silver_name(e), M.silver_from_log(bronze, e), e, newest)
+            merge(dim_name(e), M.DIMENSION[e.name](wh.read(silver_name(e))), e, newest)
+            versions = M.snapshot_from_log(bronze, e)
+            settled = F.when(F.col("valid_to") == open_end(), F.col(BUCKET)).otherwise(SETTLED)
+            wh.merge(snapshot_name(e), wh.placed(versions, e.key).withColumn(BUCKET, settled), e.key, newest)
+    if wh.exists(silver_name(BOOKINGS)):
+        fact = M.fact_from_logs(logs["bookings"], logs["listings"], logs["hosts"])
+        merge(FACT, fact, BOOKINGS, wh.mark(silver_name(BOOKINGS)))
+
+
 def run_schedule(refresh: Refresh, runs: DataFrame, honor_stops: bool = True) -> list[RunResult]:
     """Execute every scheduled run of ``runs`` (run_id, load_ts, stopped_after) in order.
 

@@ -351,3 +351,16 @@ SELECT r.run_id, r.load_ts,
 FROM load_runs r LEFT JOIN booking_versions v
   ON v.created_at <= r.load_ts AND (v.next_from IS NULL OR r.load_ts < v.next_from)
 GROUP BY r.run_id, r.load_ts"""
+
+RUN_48 = "(SELECT load_ts FROM load_runs WHERE run_id = 48)"
+UNTIL_RUN_48 = ", ".join(
+    f"{t} AS (SELECT * FROM main.{t} WHERE created_at <= {RUN_48})" for t in ("host_records", "listing_records", "booking_records")
+)
+NEXT_DAY_MART_CHANGES = f"""WITH yesterday AS (WITH {UNTIL_RUN_48}, {MART_CTE} SELECT * FROM mart), today AS ({OBT_MART})
+SELECT CASE WHEN y.booking_id IS NULL THEN 'added' ELSE 'changed' END AS change, t.*
+FROM (SELECT * FROM today EXCEPT ALL SELECT * FROM yesterday) t LEFT JOIN yesterday y ON y.booking_id = t.booking_id"""
+SNAPSHOT_AS_OF_RANGE = f"""WITH {LISTING_VERSIONS_CTE}
+SELECT * EXCLUDE (next_from), {PRICE_TAG.format(c='price_per_night')} AS price_per_night_tag, created_at AS valid_from,
+       coalesce(next_from, TIMESTAMP '9999-12-31 00:00:00') AS valid_to
+FROM listing_versions
+WHERE created_at < {RUN_48} AND (next_from IS NULL OR next_from > (SELECT load_ts FROM load_runs WHERE run_id = 24))"""

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.expressions import is_cancelled, is_confirmed, iso_day_of_week, month_start, ts_literal
-from stratum.operators.history import as_of
+from stratum.operators.history import PERIOD, as_of, by_period, overlapping
 from stratum.operators.incremental import latest_per_key
 from stratum.plans import models as M
 from stratum.plans.layers import raw_logs, run_load_ts
 from stratum.schemas import BOOKINGS, ENTITIES, HOSTS, LISTINGS
-from stratum.session import checkpoint_root
+from stratum.session import checkpoint_root, scratch_path
+from stratum.sources.landing import assign_runs
 from stratum.sources.tables import read_raw, read_table
 
 # Buckets of the delay between a booking's date and the load that delivered it, in days.
@@ -339,6 +340,17 @@ def hosts_as_of(spark: SparkSession, folder: str, run_id: int = 36) -> DataFrame
     return as_of(v, t).select(*cols)
 
 
+def snapshot_as_of_range(spark: SparkSession, folder: str, first_run: int = 24, last_run: int = 48) -> DataFrame:
+    """Every listing version that was valid at some time between two runs, for disputes about the price of a stay.
+
+    The history is stored by periods of validity, so that the search skips the files of all other times.
+    """
+    start, end = (run_load_ts(spark, folder, run) for run in (first_run, last_run))
+    path = f"{scratch_path(spark, 'listings_by_period')}/versions"
+    by_period(_versions(spark, folder, LISTINGS)).hint("rebalance", *PERIOD).write.partitionBy(*PERIOD).parquet(path)
+    return overlapping(spark.read.parquet(path), start, end).drop("scd_id", "updated_at")
+
+
 def bookings_as_of(spark: SparkSession, folder: str, run_id: int = 36) -> DataFrame:
     """Bookings with listing and host attributes exactly as all three stood at one past instant."""
     t = run_load_ts(spark, folder, run_id)
@@ -394,12 +406,7 @@ def booked_amount_by_run(spark: SparkSession, folder: str) -> DataFrame:
     )
     per_time = starts.unionByName(ends).groupBy("at").agg(F.sum("_amount").alias("d_amount"), F.sum("_live").alias("d_live"))
     # Each change takes effect at the first run whose load time is at or after it.
-    w_prev = Window.orderBy("run_id")
-    windows = runs.select("run_id", "load_ts", F.lag("load_ts").over(w_prev).alias("prev_ts"))
-    placed = per_time.join(
-        F.broadcast(windows),
-        (F.col("at") <= F.col("load_ts")) & (F.col("prev_ts").isNull() | (F.col("at") > F.col("prev_ts"))),
-    )
+    placed = assign_runs(per_time, runs, "at").where(F.col("run_id").isNotNull())
     per_run = placed.groupBy("run_id").agg(F.sum("d_amount").alias("d_amount"), F.sum("d_live").alias("d_live"))
     running = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

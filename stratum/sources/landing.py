@@ -13,7 +13,9 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.csv import fails, line_values, typed
@@ -187,18 +189,19 @@ def file_bad_counts(lines: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def run_windows(runs: DataFrame) -> DataFrame:
-    """Each run's arrival window ``(previous load_ts, load_ts]`` (no lower bound for the first)."""
-    w = Window.orderBy("run_id")
-    return runs.select("run_id", "load_ts", F.lag("load_ts").over(w).alias("prev_ts"))
+def assign_runs(rows: DataFrame, runs: DataFrame, time: str = "landed_at") -> DataFrame:
+    """Attach to each row the first run at or after its ``time``: ``run_id`` and ``load_ts``, NULL after the last run.
 
+    The schedule is one row per hourly run, bounded by calendar time rather than data volume.  It is read to the driver
+    in order, and each row finds its run by binary search.
+    """
+    schedule = runs.select("run_id", "load_ts").orderBy("load_ts").toArrow()
+    ids, times = schedule.column("run_id").combine_chunks(), schedule.column("load_ts").combine_chunks()
 
-def assign_runs(files: DataFrame, runs: DataFrame) -> DataFrame:
-    """Attach to each file the run whose window holds its arrival time.
+    @F.arrow_udf("struct<run_id: bigint, load_ts: timestamp_ntz>")
+    def first_run(at: pa.Array) -> pa.Array:
+        place = np.searchsorted(times.to_numpy(zero_copy_only=False), at.cast(times.type).to_numpy(zero_copy_only=False))
+        place = pa.array(place, mask=(place == len(times)) | at.is_null().to_numpy(zero_copy_only=False))
+        return pa.StructArray.from_arrays([ids.take(place), times.take(place)], ["run_id", "load_ts"])
 
-    The schedule is one row per hourly run, bounded by calendar time rather
-    than data volume, so it is broadcast and matched with a range condition.
-    """
-    win = F.broadcast(run_windows(runs))
-    cond = (F.col("landed_at") <= win["load_ts"]) & (win["prev_ts"].isNull() | (F.col("landed_at") > win["prev_ts"]))
-    return files.join(win, cond, "left").select(files["*"], "run_id", "load_ts")
+    return rows.withColumn("_run", first_run(time)).select(*rows.columns, "_run.run_id", "_run.load_ts")

@@ -1,28 +1,80 @@
-"""A folder of named Parquet tables with whole-table versions.
-
-Plain Parquet has no ``MERGE``, and a table cannot be overwritten while the
-same job reads it.  A rewrite therefore goes to a new version folder
-(``<table>/v000042``) and becomes visible once Spark's commit marker is
-there; readers always take the newest committed version.  Appends add files
-to the current version.  One writer per warehouse, as with one active run.
-Old versions are kept (they give point-in-time reads of past runs).
+"""A folder of named Parquet tables that are rebuilt, extended or merged by key, run by run.
+
+Plain Parquet has no ``MERGE``, and a table cannot be overwritten while the same job reads it.  So every write goes to
+a new folder of its table, and a small state file then names the folders that make up the table, its schema and its
+mark, the newest load time it holds.  The newest state file is the table: a write that stopped half-way is never seen,
+another session goes on from the stored marks, and earlier states stay readable.  One writer per warehouse, as with one
+active run.
+
+Tables merged by key lie in buckets of the key's hash.  A merge writes the buckets that its rows fall into and leaves
+the files of all others as they are.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import uuid
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_MARKER = "_SUCCESS"
+BUCKET = "key_bucket"
+# The bucket of rows that no later merge looks at again.
+SETTLED = -1
+# How much of a table's source a bucket is to hold, and how much of the table a task of a merge writes.
+BUCKET_BYTES, TASK_BYTES = 1 << 30, 128 << 20
+
+
+@dataclass(frozen=True)
+class Part:
+    """One folder of a table: rows of one bucket of keys, or (``bucket`` None) any rows, and the newest load time then."""
+
+    folder: str
+    bucket: int | None = None
+    mark: dt.datetime | None = None
+
+
+@dataclass(frozen=True)
+class State:
+    """What a table consists of after its ``version``-th write."""
+
+    version: int
+    schema: StructType
+    parts: tuple[Part, ...]
+    mark: dt.datetime | None
+
+    def to_json(self) -> str:
+        text = lambda t: t and t.isoformat()
+        parts = [[p.folder, p.bucket, text(p.mark)] for p in self.parts]
+        return json.dumps({"version": self.version, "mark": text(self.mark), "parts": parts, "schema": self.schema.jsonValue()})
+
+    @classmethod
+    def from_json(cls, text: str) -> State:
+        stored = json.loads(text)
+        time = lambda t: t and dt.datetime.fromisoformat(t)
+        parts = tuple(Part(folder, bucket, time(mark)) for folder, bucket, mark in stored["parts"])
+        return cls(stored["version"], StructType.fromJson(stored["schema"]), parts, time(stored["mark"]))
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables under ``root``.  ``buckets`` is how many a merged table has, see :func:`buckets_for`.
+
+    The number is fixed with the first merge into a warehouse: later sessions take the stored one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._current: dict[str, int] = {}
-        # Schemas of the tables written or read so far; reading with a known schema costs no job.
-        self._schemas: dict[str, StructType] = {}
+        self._states: dict[str, State | None] = {}
+        stored = self._names("_buckets")
+        self.buckets = int(stored[0]) if stored else buckets
+        self._counted = bool(stored)
+        self._first_merge = Lock()
 
     # -- file-system helpers (Hadoop FileSystem, so any cluster store works)
     def _fs_path(self, path: str):
@@ -32,64 +84,173 @@ class Warehouse:
 
     def path_exists(self, path: str) -> bool:
         """Whether a file or folder exists, on whatever file system holds it."""
-        return self._exists(path)
-
-    def _exists(self, path: str) -> bool:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
-    def _versions(self, name: str) -> list[int]:
-        fs, p = self._fs_path(f"{self.root}/{name}")
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            base = status.getPath().getName()
-            if base.startswith("v") and base[1:].isdigit():
-                if self._exists(f"{self.root}/{name}/{base}/{_MARKER}"):
-                    out.append(int(base[1:]))
-        return sorted(out)
+    def _names(self, folder: str) -> list[str]:
+        """Names of the finished files in a folder of the warehouse, in order."""
+        fs, p = self._fs_path(f"{self.root}/{folder}")
+        found = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(name for name in found if not name.startswith((".", "_")))
 
-    def version(self, name: str) -> int | None:
-        if name not in self._current:
-            found = self._versions(name)
-            if not found:
-                return None
-            self._current[name] = found[-1]
-        return self._current[name]
+    def _store(self, path: str, text: str) -> None:
+        """Write a small file, which appears under its name when it is complete."""
+        fs, p = self._fs_path(f"{self.root}/{path}")
+        _, draft = self._fs_path(f"{self.root}/{path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
+        out = fs.create(draft)
+        out.write(bytearray(text.encode()))
+        out.close()
+        if fs.exists(p) or not fs.rename(draft, p):
+            raise RuntimeError(f"{p} was written by another session")
 
-    def path(self, name: str, version: int | None = None) -> str:
-        v = self.version(name) if version is None else version
-        return f"{self.root}/{name}/v{v:06d}"
+    # -- states
+    def state(self, name: str, version: int | None = None) -> State | None:
+        """The table's state, or that after an earlier write; None if it was never written."""
+        if version is None and self._states.get(name):
+            return self._states[name]
+        states = [n for n in self._names(f"{name}/_states") if version is None or int(n) == version]
+        if not states:
+            return None
+        fs, p = self._fs_path(f"{self.root}/{name}/_states/{states[-1]}")
+        stream = fs.open(p)
+        found = State.from_json(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        stream.close()
+        if version is None:
+            self._states[name] = found
+        return found
+
+    def _commit(self, name: str, schema: StructType, parts: Iterable[Part], mark: dt.datetime | None) -> None:
+        before = self.state(name)
+        state = State(before.version + 1 if before else 1, schema, tuple(parts), mark)
+        self._store(f"{name}/_states/{state.version:08d}", state.to_json())
+        self._states[name] = state
+
+    def version(self, name: str) -> int | None:
+        state = self.state(name)
+        return state.version if state else None
 
     def exists(self, name: str) -> bool:
-        return self.version(name) is not None
+        return self.state(name) is not None
 
-    def read(self, name: str, version: int | None = None) -> DataFrame | None:
-        """The table's newest committed version, or ``None`` if never written."""
-        if version is None and not self.exists(name):
+    def mark(self, name: str) -> dt.datetime | None:
+        """The newest load time in a table, as given with its writes."""
+        state = self.state(name)
+        return state.mark if state else None
+
+    # -- reading
+    def _rows(self, name: str, schema: StructType, parts: Iterable[Part]) -> DataFrame:
+        paths = [f"{self.root}/{name}/{part.folder}" for part in parts]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def read(self, name: str, version: int | None = None, newer_than: dt.datetime | None = None) -> DataFrame | None:
+        """The table as it is, or as it was after an earlier write; None if never written.
+
+        With ``newer_than``, folders that were appended with a mark up to that time are left out.
+        """
+        state = self.state(name, version)
+        if state is None:
             return None
-        if version is not None:
-            return self.spark.read.parquet(self.path(name, version))
-        if name not in self._schemas:
-            self._schemas[name] = self.spark.read.parquet(self.path(name)).schema
-        return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
-
-    def overwrite(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the table's next version and return a reader of it."""
-        current = self.version(name)
-        nxt = 1 if current is None else current + 1
-        df.write.mode("errorifexists").parquet(self.path(name, nxt))
-        self._current[name], self._schemas[name] = nxt, df.schema
+        return self._rows(name, state.schema, [p for p in state.parts if newer_than is None or p.mark is None or p.mark > newer_than])
+
+    def read_buckets(self, name: str, buckets: Iterable[int]) -> DataFrame | None:
+        """The rows of a merged table in some buckets of its key."""
+        state, chosen = self.state(name), set(buckets)
+        return None if state is None else self._rows(name, state.schema, [p for p in state.parts if p.bucket in chosen])
+
+    # -- writing
+    def _new_folder(self, name: str) -> str:
+        return f"v{(self.version(name) or 0) + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def overwrite(self, name: str, df: DataFrame, mark: dt.datetime | None = None) -> DataFrame:
+        """Replace the whole table by ``df`` and return a reader of it."""
+        folder = self._new_folder(name)
+        df.write.parquet(f"{self.root}/{name}/{folder}")
+        self._commit(name, df.schema, [Part(folder)], mark)
         return self.read(name)
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Append rows to the current version (creating version 1 if needed)."""
-        if not self.exists(name):
-            return self.overwrite(name, df)
-        df.write.mode("append").parquet(self.path(name))
+    def append(self, name: str, df: DataFrame, mark: dt.datetime | None = None) -> DataFrame:
+        """Add rows, which are the table's newest up to ``mark``; creates the table if needed."""
+        folder, before = self._new_folder(name), self.state(name)
+        df.write.parquet(f"{self.root}/{name}/{folder}")
+        parts = (*(before.parts if before else ()), Part(folder, None, mark))
+        self._commit(name, before.schema if before else df.schema, parts, mark or (before.mark if before else None))
         return self.read(name)
 
     def create_empty(self, name: str, df: DataFrame) -> DataFrame:
         """Create (or replace with a new empty version) a typed table with no rows."""
-        return self.overwrite(name, df.limit(0))
+        self._commit(name, df.schema, [], None)
+        return self.read(name)
+
+    def with_bucket(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` with the bucket of each key."""
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int"))
+
+    def placed(self, rows: DataFrame, key: str) -> DataFrame:
+        """As :meth:`with_bucket`, with the rows of a bucket in the same tasks, so that each bucket gets few files."""
+        placed = self.with_bucket(rows, key)
+        return placed if self.buckets == 1 else placed.hint("rebalance", BUCKET)
+
+    def touched(self, placed: DataFrame) -> list[int]:
+        """The buckets that placed rows fall into."""
+        return [0] if self.buckets == 1 else sorted(placed.agg(F.collect_set(BUCKET)).first()[0])
+
+    def merge(
+        self,
+        name: str,
+        delta: DataFrame,
+        key: str,
+        mark: dt.datetime | None = None,
+        touched: Iterable[int] | None = None,
+        keys: DataFrame | None = None,
+        settle: Callable[[DataFrame], DataFrame] | None = None,
+        commit: bool = True,
+    ) -> Callable[[], None]:
+        """Put the rows of ``delta`` (with buckets, one row per key at most) in place of those with the same key.
+
+        A match takes the new row whole, NULLs included, and nothing is deleted; NULL keys are equal to each other.
+        Only buckets in ``touched``, those of ``delta``, are written, and of them only ``delta`` is ever shuffled.  ``keys``
+        has the keys of ``delta``, if they are cheaper to get elsewhere.
+
+        With ``settle``, replaced rows are not dropped: it makes of them, joined to the row of ``keys`` that replaces them
+        (as ``_new``), what is stored for good beside the buckets.  With ``commit`` off, the table changes when the
+        returned function is called.
+        """
+        folder, before = self._new_folder(name), self.state(name)
+        touched = set(() if before is None else self.touched(delta) if touched is None else touched)
+        with self._first_merge:
+            if not self._counted:
+                self._store(f"_buckets/{self.buckets}", "")
+                self._counted = True
+        merged, old = delta, [p for p in (before.parts if before else ()) if p.bucket in touched]
+        if old:
+            stored, keys = self._rows(name, before.schema, old), delta if keys is None else keys
+            new = keys.select(F.col(key).alias("_key"), *([F.struct(*keys.columns).alias("_new")] if settle else []))
+            same = stored[key].eqNullSafe(new["_key"])
+            kept = stored.join(new, same, "left" if settle else "left_anti")
+            kept = self.with_bucket(kept, key)
+            if settle:
+                kept = settle(kept.withColumn(BUCKET, F.when(F.col("_new").isNull(), F.col(BUCKET)).otherwise(SETTLED)))
+            # As many tasks as the rows need, so that the number of files does not grow from merge to merge.
+            merged = kept.select(*delta.columns).unionByName(delta).coalesce(-(-size_of(stored, keys) // TASK_BYTES))
+        merged.write.partitionBy(BUCKET).parquet(f"{self.root}/{name}/{folder}")
+
+        def publish() -> None:
+            parts = [p for p in (before.parts if before else ()) if p not in old]
+            written = [n for n in self._names(f"{name}/{folder}") if n.startswith(BUCKET)]
+            parts += [Part(f"{folder}/{n}", int(n.split("=")[1])) for n in written]
+            self._commit(name, before.schema if before else delta.drop(BUCKET).schema, parts, mark or self.mark(name))
+
+        if commit:
+            publish()
+        return publish
+
+
+def size_of(*sources: DataFrame) -> int:
+    """The bytes that Spark expects some rows to have; where it cannot tell, this is a petabyte."""
+    sizes = [int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) for df in sources]
+    return max(1, min(sum(sizes), 1 << 50))
+
+
+def buckets_for(*sources: DataFrame) -> int:
+    """How many buckets tables made from ``sources`` should have."""
+    return -(-size_of(*sources) // BUCKET_BYTES)

@@ -176,3 +176,22 @@ def test_landing_file_audit_matches_independent_reader(spark, data_root):
         expected.add((path, entity.name if entity else None, batch, len(data), bad, stream_rows, landed))
     got = {tuple(r) for r in ingest.landing_file_audit(spark, folder).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_initial_load_reports_each_base_file(spark, data_root, scale):
+    lines = spark.read.parquet(f"{data_root}/{scale}/landing_lines.parquet").collect()
+    expected = []
+    for entity in ENTITIES:
+        named = min(((r.landed_at, r.file_path) for r in lines if re.fullmatch(rf"landing/{entity.name}/.*\.csv", r.file_path)), default=(None, None))[1]
+        rows, failed = {}, []
+        for r in lines:
+            if r.file_path == named and r.line_no > 1:
+                fields = split_line(r.line_text)
+                read = [read_value(fields[i] if i < len(fields) else None, kind) for i, kind in enumerate(kinds(entity))]
+                rows[r.line_no] = [v for _, v in read]
+                failed += [r.line_no] if not all(ok for ok, _ in read) else []
+        loaded = [] if failed else list(rows.values())
+        keys = {row[0] for row in loaded} - {None}
+        expected.append((entity.name, named, len(loaded), len(keys), sum(v is None for row in loaded for v in row), min(failed, default=None)))
+    assert sorted(map(tuple, ingest.initial_load(spark, f"{data_root}/{scale}").collect())) == sorted(expected)
