@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -84,10 +84,16 @@ def shortest_pack_first(histogram: np.ndarray) -> Plan:
     return Plan(runs, sequences)
 
 
+# Ids of words that this process has tokenised, for one tokenizer, and how many are kept at most.
+_known: dict[str, bytes] = {}
+KNOWN_WORDS = 400_000
+
+
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str):
     from tokenizers import Tokenizer
 
+    _known.clear()
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True  # names of special tokens in a text are text
@@ -100,17 +106,29 @@ def _gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
+def _word_ids(words: list[str], definition: str) -> list[bytes]:
+    """The ids of each word, as unsigned 32-bit numbers; words that the task's process has met before are looked up."""
+    tokenizer = _tokenizer(definition)
+    if len(_known) > KNOWN_WORDS:
+        _known.clear()
+    new = [word for word in words if word not in _known]
+    for word, encoding in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        _known[word] = array("I", encoding.ids).tobytes()
+    return [_known[word] for word in words]
+
+
 def token_ids(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each with the end id after it, and the bounds of the texts.
 
-    The tokenizer drops white space, so every distinct word is tokenised once.
+    The tokenizer drops white space and parts words from a following mark, so every distinct word is tokenised once.
     """
-    words = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
+    parted = pc.replace_substring_regex(pc.fill_null(texts, "").cast(pa.large_string()), r"([0-9A-Za-z])([.,;:!?])", r"\1 \2")
+    words = pc.ascii_split_whitespace(parted)
     counts = pc.list_value_length(words).to_numpy().astype(np.int64)
     coded = pc.dictionary_encode(pc.list_flatten(words))
-    distinct = [e.ids for e in _tokenizer(definition).encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)] + [[END]]
-    lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))
-    ids = np.fromiter(chain.from_iterable(distinct), np.uint32, lengths.sum())
+    distinct = [*_word_ids(coded.dictionary.to_pylist(), definition), array("I", [END]).tobytes()]
+    lengths = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
+    ids = np.frombuffer(b"".join(distinct), np.uint32)
     word = np.insert(coded.indices.to_numpy().astype(np.int64), np.cumsum(counts), len(distinct) - 1)
     bounds = np.concatenate(([0], np.cumsum(lengths[word])))
     return ids[_gather((np.cumsum(lengths) - lengths)[word], lengths[word])], bounds[np.concatenate(([0], np.cumsum(counts + 1)))]
@@ -168,7 +186,8 @@ def tokenised_pieces(docs: DataFrame, definition: str, carry: list[str]) -> Data
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, carry: list[str]) -> DataFrame:
     """Pieces of all documents with their places in training sequences of 4,096 ids.
 
-    ``tokenizer`` is the path of a tokenizer file whose tokens never hold white space; only the driver reads it.  Each
+    ``tokenizer`` is the path of a tokenizer file whose tokens never hold white space, nor a letter beside a mark; only the
+    driver reads it.  Each
     document is the ids of its whole ``text`` and an end id, so NULL and empty texts are one id.  Every id is in exactly one
     piece, and all sequences together have fewer than 4,096 free places.  Repeated rows are packed each for itself, and no
     documents give no rows.
