@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratum.plans import checks, ingest, layers, reports, risk, runs
+from stratum.plans import checks, hosts, ingest, layers, reports, risk, runs, withdrawal
 from stratum.streaming import bookings as stream_bookings
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -51,6 +51,9 @@ JOBS: dict[str, Job] = {
     "revenue_rollup_geography": reports.revenue_rollup_geography,
     "lead_time_profile": reports.lead_time_profile,
     "orphan_bookings_report": reports.orphan_bookings_report,
+    "late_listing_repair": reports.late_listing_repair,
+    "host_cohort_retention": hosts.host_cohort_retention,
+    "host_earnings_statement": hosts.host_earnings_statement,
     "host_portfolio": reports.host_portfolio,
     "dim_date": reports.dim_date,
     "daily_bookings_calendar": reports.daily_bookings_calendar,
@@ -71,6 +74,7 @@ JOBS: dict[str, Job] = {
     "hourly_refresh": runs.hourly_refresh,
     "refresh_restart_after_stop": runs.refresh_restart_after_stop,
     "hourly_refresh_from_files": runs.hourly_refresh_from_files,
+    "withdraw_faulty_run": withdrawal.withdraw_faulty_run,
     "next_day_mart_changes": runs.next_day_mart_changes,
     "snapshot_as_of_range": reports.snapshot_as_of_range,
     # landing files

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stratum.functions.expressions import DEFAULT_FLOOR, clean_text
 from stratum.operators.incremental import hwm_filter, latest_per_key, upsert
 from stratum.plans import models as M
-from stratum.plans.pipeline import MART, Refresh, dim_name, silver_name, snapshot_name
+from stratum.plans.pipeline import FACT, MART, Refresh, dim_name, silver_name, snapshot_name
 from stratum.schemas import BOOKINGS, ENTITIES, HOSTS, LISTINGS, Entity
 from stratum.session import scratch_path
 from stratum.sources.tables import read_raw, read_table
@@ -116,11 +116,9 @@ def dim_bookings(spark: SparkSession, folder: str) -> DataFrame:
     return _dimension(spark, folder, BOOKINGS)
 
 
-# ----------------------------------------------------- whole-log builders
 def fact_bookings(spark: SparkSession, folder: str) -> DataFrame:
-    """Booking fact with each booking's listing and host as they stood at its latest load."""
-    raw = raw_logs(spark, folder)
-    return M.fact_from_logs(raw["bookings"], raw["listings"], raw["hosts"])
+    """Booking fact, merged run by run: each new booking is joined to its listing and host as they stand then."""
+    return replay(spark, raw_logs(spark, folder), "fact", "fact_bookings", skip=("dimensions",)).read(FACT)
 
 
 def obt_mart(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from stratum.operators.incremental import latest_per_key
 from stratum.operators.quality import NULL_CHECKS, Check, run_checks
 from stratum.plans import models as M
 from stratum.schemas import BOOKINGS, ENTITIES, HOSTS, LISTINGS, Entity
-from stratum.sources.warehouse import BUCKET, SETTLED, Warehouse
+from stratum.sources.warehouse import BUCKET, SETTLED, TASK_BYTES, Warehouse, size_of
 
 STAGES = ("load", "source_gate", "bronze", "silver", "dimensions", "fact", "mart", "snapshots", "model_gate")
 
@@ -277,8 +277,12 @@ class Refresh:
         sources = self._sources(FACT, *dims)
         if None in sources or sources == self._built.get(MART):
             return False
-        rows = M.obt(self.wh.read(FACT), *[self.wh.read(d) for d in dims])
-        self.wh.overwrite(MART, M.clustered_by(rows, "booking_date", "booking_id"), self.wh.mark(FACT))
+        tables = [self.wh.read(name) for name in (FACT, *dims)]
+        rows = M.obt(*tables)
+        # Rows that one task can write need no dealing by date, only sorting.
+        one = size_of(*tables) < TASK_BYTES
+        rows = rows.coalesce(1).sortWithinPartitions("booking_date") if one else M.clustered_by(rows, "booking_date", "booking_id")
+        self.wh.overwrite(MART, rows, self.wh.mark(FACT))
         self._built[MART] = sources
         return True
 

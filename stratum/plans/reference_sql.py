@@ -359,8 +359,51 @@ UNTIL_RUN_48 = ", ".join(
 NEXT_DAY_MART_CHANGES = f"""WITH yesterday AS (WITH {UNTIL_RUN_48}, {MART_CTE} SELECT * FROM mart), today AS ({OBT_MART})
 SELECT CASE WHEN y.booking_id IS NULL THEN 'added' ELSE 'changed' END AS change, t.*
 FROM (SELECT * FROM today EXCEPT ALL SELECT * FROM yesterday) t LEFT JOIN yesterday y ON y.booking_id = t.booking_id"""
+FAULTY_RUN = "(SELECT max_by(load_ts, run_id) FROM load_runs WHERE run_id <= 36 AND had_files)"
+WITHOUT_FAULTY_RUN = ", ".join(
+    f"{t} AS (SELECT * FROM main.{t} WHERE created_at <> {FAULTY_RUN})" for t in ("host_records", "listing_records", "booking_records")
+)
+WITHDRAW_FAULTY_RUN = f"""WITH corrected AS (WITH {WITHOUT_FAULTY_RUN}, {MART_CTE} SELECT * FROM mart), stored AS ({OBT_MART})
+SELECT CASE WHEN c.booking_id IS NULL THEN 'removed' ELSE 'changed' END AS change, s.booking_id, c.* EXCLUDE (booking_id)
+FROM (SELECT * FROM stored EXCEPT ALL SELECT * FROM corrected) s LEFT JOIN corrected c ON c.booking_id = s.booking_id"""
 SNAPSHOT_AS_OF_RANGE = f"""WITH {LISTING_VERSIONS_CTE}
 SELECT * EXCLUDE (next_from), {PRICE_TAG.format(c='price_per_night')} AS price_per_night_tag, created_at AS valid_from,
        coalesce(next_from, TIMESTAMP '9999-12-31 00:00:00') AS valid_to
 FROM listing_versions
 WHERE created_at < {RUN_48} AND (next_from IS NULL OR next_from > (SELECT load_ts FROM load_runs WHERE run_id = 24))"""
+LATE_LISTING_REPAIR = f"""WITH {FACT_CTE}, {LATEST_HOSTS_CTE}, {LATEST_LISTINGS_CTE}
+SELECT f.booking_id, f.total_booking_amount, f.created_at, l.listing_id, l.price_per_night, h.host_id, h.response_rate,
+       (SELECT min(r.created_at) FROM listing_records r WHERE r.listing_id = l.listing_id) AS listing_arrived_at
+FROM fact f JOIN latest_listings l ON l.listing_id = f.requested_listing_id LEFT JOIN latest_hosts h ON h.host_id = l.host_id
+WHERE f.listing_id IS NULL"""
+
+# ------------------------------------------------------------------ hosts over the whole archive
+DELIVERIES_CTE = """deliveries AS (
+  SELECT listing_id, host_id, created_at FROM listing_archive WHERE host_id IS NOT NULL
+  UNION ALL SELECT listing_id, host_id, created_at FROM listing_records WHERE host_id IS NOT NULL)"""
+HOST_COHORT_RETENTION = f"""WITH {DELIVERIES_CTE},
+active AS (SELECT DISTINCT host_id, date_trunc('month', created_at)::DATE AS month FROM deliveries),
+cohorts AS (SELECT host_id, min(month) AS cohort_month FROM active GROUP BY host_id),
+sizes AS (SELECT cohort_month, count(*) AS hosts FROM cohorts GROUP BY cohort_month),
+grid AS (
+  SELECT cohort_month, hosts, unnest(range(0, date_diff('month', cohort_month, (SELECT max(month) FROM active)) + 1)) AS months_later
+  FROM sizes)
+SELECT g.cohort_month, g.months_later, g.hosts, count(a.host_id) AS active_hosts, count(a.host_id) / g.hosts AS retention
+FROM grid g JOIN cohorts c USING (cohort_month)
+LEFT JOIN active a ON a.host_id = c.host_id AND date_diff('month', g.cohort_month, a.month) = g.months_later
+GROUP BY g.cohort_month, g.months_later, g.hosts"""
+HOST_EARNINGS_STATEMENT = f"""WITH {DELIVERIES_CTE}, {LATEST_BOOKINGS_CTE},
+owned AS (
+  SELECT *, {TOTAL} AS total_booking_amount, {CANCELLED} AS is_cancelled,
+    coalesce(
+      (SELECT d.host_id FROM deliveries d WHERE d.listing_id = b.listing_id AND d.created_at <= b.booking_date
+       ORDER BY d.created_at DESC, d.host_id DESC LIMIT 1),
+      (SELECT d.host_id FROM deliveries d WHERE d.listing_id = b.listing_id ORDER BY d.created_at, d.host_id DESC LIMIT 1)) AS owner,
+    (SELECT d.host_id FROM deliveries d WHERE d.listing_id = b.listing_id
+     ORDER BY d.created_at DESC, d.host_id DESC LIMIT 1) AS last_owner
+  FROM latest_bookings b WHERE listing_id IS NOT NULL AND booking_date IS NOT NULL)
+SELECT owner AS host_id, date_trunc('month', booking_date)::DATE AS month, count(*) AS bookings,
+       count(*) FILTER (is_cancelled) AS cancelled,
+       coalesce(sum(total_booking_amount) FILTER (NOT is_cancelled), 0)::BIGINT AS gross_amount,
+       count(*) FILTER (owner <> last_owner) AS transferred
+FROM owned WHERE owner IS NOT NULL GROUP BY ALL"""

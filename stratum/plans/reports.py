@@ -17,7 +17,7 @@ from stratum.operators.incremental import latest_per_key
 from stratum.plans import models as M
 from stratum.plans.layers import raw_logs, run_load_ts
 from stratum.schemas import BOOKINGS, ENTITIES, HOSTS, LISTINGS
-from stratum.session import checkpoint_root, scratch_path
+from stratum.session import scratch_path
 from stratum.sources.landing import assign_runs
 from stratum.sources.tables import read_raw, read_table
 
@@ -148,6 +148,19 @@ def orphan_bookings_report(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("booking_id", "requested_listing_id", reason.alias("reason"))
 
 
+def late_listing_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose listing came only after the booking's load, joined to listing and host as they stand now.
+
+    It says what a rebuild of the fact would repair; the stored fact stays as it is.
+    """
+    raw = raw_logs(spark, folder)
+    orphans = M.fact_lineage(raw["bookings"], raw["listings"], raw["hosts"]).where("listing_id is null and requested_listing_id is not null")
+    orphans = orphans.select("booking_id", "total_booking_amount", "created_at", F.col("requested_listing_id").alias("listing_id"))
+    arrived = raw["listings"].groupBy(F.col("listing_id").alias("arrived_id")).agg(F.min("created_at").alias("listing_arrived_at"))
+    repaired = M.fact_from_current(orphans, *(M.silver_from_log(raw[e.name], e) for e in (LISTINGS, HOSTS)))
+    return repaired.join(arrived, F.col("listing_id") == F.col("arrived_id")).drop("arrived_id")
+
+
 def host_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """Per host on a current listing: listings, cities, average price and current superhost flag."""
     listings = latest_per_key(read_raw(spark, folder, LISTINGS), "listing_id").where(F.col("host_id").isNotNull())

@@ -194,6 +194,16 @@ class Warehouse:
         """The buckets that placed rows fall into."""
         return [0] if self.buckets == 1 else sorted(placed.agg(F.collect_set(BUCKET)).first()[0])
 
+    def _written(self, name: str, folder: str) -> list[Part]:
+        """The buckets that a write has filled."""
+        return [Part(f"{folder}/{n}", int(n.split("=")[1])) for n in self._names(f"{name}/{folder}") if n.startswith(BUCKET)]
+
+    def replace(self, name: str, placed: DataFrame) -> None:
+        """Replace a whole merged table by rows with buckets."""
+        folder = self._new_folder(name)
+        placed.write.partitionBy(BUCKET).parquet(f"{self.root}/{name}/{folder}")
+        self._commit(name, placed.drop(BUCKET).schema, self._written(name, folder), self.mark(name))
+
     def merge(
         self,
         name: str,
@@ -236,8 +246,7 @@ class Warehouse:
 
         def publish() -> None:
             parts = [p for p in (before.parts if before else ()) if p not in old]
-            written = [n for n in self._names(f"{name}/{folder}") if n.startswith(BUCKET)]
-            parts += [Part(f"{folder}/{n}", int(n.split("=")[1])) for n in written]
+            parts += self._written(name, folder)
             self._commit(name, before.schema if before else delta.drop(BUCKET).schema, parts, mark or self.mark(name))
 
         if commit:

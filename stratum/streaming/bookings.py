@@ -8,10 +8,12 @@ nor double-counts rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.functions.expressions import is_cancelled, total_booking_amount
+from stratum.functions.expressions import is_cancelled, total_booking_amount, ts_literal
 from stratum.operators.incremental import latest_per_key, upsert_newest
 from stratum.plans.models import silver_bookings
 from stratum.schemas import RAW_BOOKINGS
@@ -67,19 +69,35 @@ def hourly_totals(stream: DataFrame, watermark: str | None = None) -> DataFrame:
     ).select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "rows", "cancelled_rows", "amount")
 
 
-def hourly_totals_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, table: str = "hourly_load_totals", watermark: str | None = None):
-    """Maintain per-hour totals; each micro-batch's updated windows replace their stored rows."""
+def hourly_totals_stream(
+    stream: DataFrame,
+    wh: Warehouse,
+    checkpoint: str,
+    table: str = "hourly_load_totals",
+    watermark: str | None = None,
+    now: dt.datetime | None = None,
+):
+    """Total each hour of load time and emit it once, when it is over.
+
+    Running totals are kept in a table of their own, where a micro-batch that is run again replaces what it wrote.
+    Loads are stamped when they run, so an hour that lies before ``now`` (UTC, the clock by default) gets no more rows.
+    """
+    running = f"{table}_running"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = wh.read(table)
-        if current is None:
-            wh.overwrite(table, batch)
-        else:
-            kept = current.join(batch.select("window_start"), "window_start", "left_anti")
-            wh.overwrite(table, kept.unionByName(batch))
-
-    agg = hourly_totals(stream, watermark)
-    return _run(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+        updated = wh.placed(batch, "window_start").persist()
+        wh.merge(running, updated, "window_start")
+        updated.unpersist()
+
+    query = _run(hourly_totals(stream, watermark).writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    totals = wh.read(running)
+    if totals is not None:
+        over = ts_literal((now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) - dt.timedelta(hours=1))
+        complete = totals.where(F.col("window_start") <= over)
+        if wh.exists(table):
+            complete = complete.join(wh.read(table).select("window_start"), "window_start", "left_anti")
+        wh.append(table, complete)
+    return query
 
 
 _FIRST_COLUMNS = [f.name for f in RAW_BOOKINGS.fields]

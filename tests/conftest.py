@@ -6,7 +6,7 @@ import pytest
 
 from stratum.session import build_session
 
-TABLES = ["host_records", "listing_records", "booking_records", "landing_lines", "load_runs", "quality_rules"]
+TABLES = ["host_records", "listing_records", "booking_records", "listing_archive", "landing_lines", "load_runs", "quality_rules"]
 
 
 @pytest.fixture(scope="session")
