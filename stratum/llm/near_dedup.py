@@ -39,6 +39,9 @@ COMMON = (0.01, 0.05)
 # Bits of the filter that finds the texts to compare: a table of 16 MB at most, in rows of 32,768 bits.
 FILTER_BITS, ROW_BITS = 27, 15
 
+# Bytes of text that a task works on at a time; arrays take some thirty times as much.
+SLICE = 1 << 20
+
 _random = np.random.default_rng(11)
 _gamma = np.sort(_random.gamma(2.0, 1.0, 1 << 21).astype(np.float32))
 _LOG_C = np.log(_gamma[16::32])  # 65,536 quantiles of Gamma(2, 1)
@@ -70,7 +73,7 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(CELLS, np.int32), 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             found, _ = shingles(batch.column("text"))
             total += np.bincount((found % np.uint64(CELLS)).astype(np.int64), minlength=CELLS).astype(np.int32)
             n += batch.num_rows
@@ -213,7 +216,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     folder = scratch_path(spark, "near-duplicates")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             filled, drawn = draws(*weigh(batch.column("text"), weights), batch.num_rows)
             rows: list = [None] * batch.num_rows
             for i, row in zip(filled, drawn):
@@ -242,7 +245,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     links = links.join(texts, "node").join(leaders, "leader").where(agree).select("node", "doc_id", "leader", "leader_id")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(slices(batches, "text"), "leader_text"):
+        for batch in slices(slices(batches, "text", SLICE), "leader_text", SLICE):
             good = similarity(batch.column("text"), batch.column("leader_text"), weights) >= SIMILARITY
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("leader")], ["a", "b"]).filter(pa.array(good))
 
