@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from stratum.plans.layers import raw_logs, run_load_ts
 from stratum.plans.loads import create_raw_tables, load_entity, loaded_name, quarantine_name
-from stratum.plans.pipeline import Refresh, snapshot_name
+from stratum.plans.pipeline import Refresh, dim_name, silver_name, snapshot_name
 from stratum.plans.reports import snapshot_as_of_range
 from stratum.schemas import HOSTS
 from stratum.session import scratch_path
+from stratum.sources import warehouse
 from stratum.sources.warehouse import Warehouse
 
 T1, T2, T3 = (dt.datetime(2026, 2, 2, hour) for hour in (1, 2, 3))
@@ -59,6 +60,35 @@ def test_a_write_that_stopped_half_way_is_not_seen(spark):
         wh.append("t", spark.range(1), T3)
 
 
+def test_a_run_writes_only_the_rows_that_it_delivers(spark, data_root):
+    log = raw_logs(spark, f"{data_root}/sf0.001")["hosts"]
+    root = scratch_path(spark, "test_delivered")
+    refresh = Refresh(spark, Warehouse(spark, root), {"hosts": log}, entities=[HOSTS])
+    times = refresh.raw_load_times(HOSTS)[:4]
+    for i, t in enumerate(times):
+        refresh.run(i, t, stop_after="dimensions")
+    delivered = log.where(F.col("created_at") <= F.lit(times[-1])).select("host_id", "created_at").distinct().count()
+    for name in (silver_name(HOSTS), dim_name(HOSTS)):
+        assert sum(spark.read.parquet(path).count() for path in files(f"{root}/{name}")) == delivered
+
+
+def test_upserts_are_read_as_one_row_per_key_and_joined_in_time(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "MOST_LAYERS", 2)
+    root = scratch_path(spark, "test_upsert")
+    rows = lambda t, *found: spark.createDataFrame([(k, v, t) for k, v in found], "k long, v string, created_at timestamp_ntz")
+    wh = Warehouse(spark, root, buckets=3)
+    wh.upsert("t", rows(T1, (1, "a"), (2, "a"), (None, "a")), "k", T1)
+    wh.upsert("t", rows(T2, (2, None), (None, "b"), (3, "b")), "k", T2)
+    again = Warehouse(spark, root)
+    found = lambda df: {r.k: r.v for r in df.collect()}
+    assert found(again.read("t")) == {1: "a", 2: None, None: "b", 3: "b"} and again.read("t").count() == 4
+    assert found(again.read_newer("t", T1)) == {2: None, None: "b", 3: "b"}
+    again.upsert("t", rows(T3, (1, "c")), "k", T3)
+    assert len({p.folder.split("/")[0] for p in again.state("t").parts}) == 1 and again.mark("t") == T3
+    assert found(again.read("t")) == {1: "c", 2: None, None: "b", 3: "b"} and again.read("t").count() == 4
+    assert found(again.read_newer("t", T2)) == {1: "c"}
+
+
 def test_closed_versions_are_written_once(spark, data_root):
     folder = f"{data_root}/sf0.001"
     root = scratch_path(spark, "test_closed")
