@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from stratum.operators.quality import Check
 from stratum.plans import models as M
-from stratum.plans.layers import raw_logs
-from stratum.plans.pipeline import FACT, MART, Refresh, dim_name, silver_name, snapshot_name
-from stratum.schemas import ENTITIES
+from stratum.plans.layers import raw_logs, replay
+from stratum.plans.pipeline import CHECK_REPORT, FACT, MART, Refresh, Run, dim_name, silver_name, snapshot_name
+from stratum.schemas import ENTITIES, HOSTS
 from stratum.session import scratch_path
 from stratum.sources.warehouse import Warehouse
 
@@ -120,3 +120,35 @@ def test_check_report_matches_gate_sql_over_rows_visible_at_each_run(spark, data
         for sql in (R.SOURCE_GATE, R.MODEL_GATE):
             for check, table, column, failures in con.execute(sql).fetchall():
                 assert report[(r.run_id, check, table, column)] == failures, (r.run_id, check, table, column)
+
+
+def test_runs_that_are_due_at_once_store_what_single_runs_store(spark, data_root):
+    raw, runs = _setup(spark, data_root)
+    checks = [Check("unique", FACT, "booking_id", rule_id=1), Check("not_null", "dim_hosts", "host_name", rule_id=2)]
+    stored = []
+    for step in (1, len(runs)):
+        wh = Warehouse(spark, scratch_path(spark, "test_due"))
+        refresh = Refresh(spark, wh, raw, [Check("not_empty", "host_records", rule_id=3)], checks)
+        for at in range(0, len(runs), step):
+            refresh.run_all([Run(r.run_id, r.load_ts) for r in runs[at : at + step]])
+        stored.append(wh)
+    one_by_one, at_once = stored
+    names = [name(e) for e in ENTITIES for name in (silver_name, dim_name, snapshot_name)]
+    for name in (*names, FACT, MART, CHECK_REPORT):
+        assert _same(one_by_one.read(name), at_once.read(name)), name
+        assert one_by_one.mark(name) == at_once.mark(name), name
+    for name in (*names, FACT):
+        for version in (2, 5):
+            assert _same(one_by_one.read(name, version), at_once.read(name, version)), name
+
+
+def test_replaying_a_log_takes_no_job_per_load(spark, data_root):
+    raw, _ = _setup(spark, data_root)
+    jobs = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup("test_replay"))
+    spark.sparkContext.setJobGroup("test_replay", "replay")
+    try:
+        history = replay(spark, {"hosts": raw["hosts"]}, "snapshots", "test_replay", [HOSTS], skip=("dimensions",)).read(snapshot_name(HOSTS))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs() < 2 * raw["hosts"].select("created_at").distinct().count()
+    assert _same(history, M.snapshot_from_log(raw["hosts"], HOSTS).select(history.columns))
