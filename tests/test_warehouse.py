@@ -153,3 +153,18 @@ def test_a_load_stopped_before_its_files_are_recorded_loads_nothing_twice(spark,
         load_entity(wh, HOSTS, lines, T1)
     assert load_entity(Warehouse(spark, root), HOSTS, lines, T2) is None
     assert sorted(r.host_id for r in Warehouse(spark, root).read(HOSTS.raw_table).collect()) == [1, 2]
+
+
+def test_taking_out_a_load_leaves_the_files_of_the_others(spark):
+    root = scratch_path(spark, "test_take_out")
+    wh = Warehouse(spark, root)
+    rows = spark.createDataFrame([(1, T1), (2, T2), (3, T2), (4, T3)], "k long, created_at timestamp_ntz")
+    wh.append_loads("t", rows, [T1, T2, T3])
+    before = files(f"{root}/t")
+    wh.take_out_load("t", T2)
+    assert files(f"{root}/t") == before and wh.mark("t") == T3
+    assert sorted(r.k for r in Warehouse(spark, root).read("t").collect()) == [1, 4]
+    # Loads that lie in one folder can only be parted by writing the rest again.
+    wh.append("mixed", rows, T3)
+    wh.take_out_load("mixed", T3)
+    assert sorted(r.k for r in wh.read("mixed").collect()) == [1, 2, 3]
