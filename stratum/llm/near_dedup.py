@@ -4,8 +4,8 @@ A text is its set of five-word shingles, weighted by how often it has them and h
 consistent weighted sampling draws shingles so that two texts draw the same one with the probability of their
 weighted Jaccard similarity.  Texts that agree in a band of draws are candidates, and a link counts once the
 similarity of the whole texts is verified.  Each text is compared with the first text of its bands, which settles most
-of them.  Texts of a band that are then still in different classes are compared with each other, those with the most
-common draws first, until no pair is left that could join two classes.
+of them.  Texts of a band that are then still in different classes are compared with each other where they lie: only
+the links that join two classes leave the task, so what is written grows with the texts and not with their pairs.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stratum.llm.components import connected_components
 from stratum.llm.text import Substrings, extended, lower_ascii, mix, row_key, slices, utf8, word_bounds
@@ -28,10 +27,9 @@ WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND = 16, 3
 # Pairs are verified if at least this share of their draws agrees (0.8 of them do so for a similarity of 0.8).
 AGREE = 0.5
-# Partners that a text is first compared with in each band after the first text, and how their number grows.
-PARTNERS, GROWTH = 2, 64
-# Texts of a band whose draws are compared in one task; larger bands are dealt into blocks.
-BLOCK = 4096
+# Bytes of a band's texts that are compared with as many others in one task, and the least that a text counts for.
+# Larger bands are dealt into blocks.
+BLOCK, LEAST = 2 << 20, 512
 # Shingles are counted by hash cell, as in a hashed TF-IDF.  Weights fall from shingles that 1 % of all documents
 # have to those that 5 % have, and no further: members of a large group of copies must still find each other.
 CELLS, CELL_BLOCK = 1 << 19, 1 << 12
@@ -153,51 +151,88 @@ def may_be_in(rows: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame
 
 
 def open_bands(banded: DataFrame, classes: DataFrame) -> DataFrame:
-    """The texts (``node``, ``component``) of every ``band`` that has texts of several classes, in blocks.
+    """The texts (``node``, ``component``) of every ``band`` that has texts of several classes, dealt into tasks.
 
-    A pair of different classes has a text outside the largest class of its band.  These texts ask: they are in all
-    blocks of the band, the others in their ``home`` block only.
+    A pair of different classes has a text outside the largest class of its band.  These texts ask, and all are at home.
+    The task (``ask_block``, ``home_block``) compares one block of those that ask with one of those at home, so that
+    no task gets more than two blocks.
     """
     placed = banded.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    largest = F.max_by("component", F.struct("n", "component")).alias("largest")
-    several = sizes.groupBy("band").agg(largest, F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("classes")).where("classes > 1")
-    asks, home = F.col("component") != F.col("largest"), F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = placed.join(several, "band").select("band", "node", "component", asks.alias("asks"), home.alias("home"), "blocks")
-    blocks = F.when(F.col("asks"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("home"))
-    return dealt.withColumn("block", F.explode(blocks)).select("band", "block", "node", "component", "asks", (F.col("home") == F.col("block")).alias("home"))
-
-
-def closest(texts: DataFrame, partners: int) -> DataFrame:
-    """The texts of other classes that each asking text has the most draws in common with, ``partners`` in each block.
-
-    Takes :func:`open_bands` with ``doc_id`` and ``draws``.  Pairs with too few common draws are left out; ``more``
-    says that a text has further partners.
+    sizes = placed.groupBy("band", "component").agg(F.sum("size").alias("size"))
+    largest = F.max(F.struct("size", "component")).alias("largest")
+    several = sizes.groupBy("band").agg(largest, F.sum("size").alias("total"), F.count("*").alias("classes")).where("classes > 1")
+    blocks = lambda size: F.ceil(size / BLOCK).cast("int")
+    several = several.select("band", F.col("largest.component").alias("largest"), blocks(F.col("total") - F.col("largest.size")).alias("asking"), blocks(F.col("total")).alias("homes"))
+    own = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    dealt = placed.join(several, "band").withColumn("asks", F.col("component") != F.col("largest")).withColumn("_ask", own("asking")).withColumn("_home", own("homes"))
+    task = lambda ask, home: F.struct(ask.alias("ask_block"), home.alias("home_block"))
+    at_home = F.transform(F.sequence(F.lit(0), F.col("asking") - 1), lambda k: task(k, F.col("_home")))
+    asking = F.transform(F.sequence(F.lit(0), F.col("homes") - 1), lambda k: task(F.col("_ask"), k))
+    dealt = dealt.withColumn("task", F.explode(F.when(F.col("asks"), F.array_union(at_home, asking)).otherwise(at_home))).select("*", "task.*")
+    asks, home = F.col("asks") & (F.col("_ask") == F.col("ask_block")), F.col("_home") == F.col("home_block")
+    return dealt.select("band", "k", "ask_block", "home_block", "node", "component", asks.alias("asks"), home.alias("home"))
+
+
+class Shingled:
+    """The weighted shingles of some texts, to compare one with many."""
+
+    def __init__(self, table: pa.Table, weights: np.ndarray):
+        found, weight, counts = [], [], []
+        for batch in slices(iter(table.select(["text"]).to_batches()), "text", SLICE):
+            keys, own = weigh(batch.column("text"), weights)
+            counts.append(np.bincount((keys >> np.uint64(44)).astype(np.int64), minlength=batch.num_rows))
+            found.append(keys & np.uint64((1 << 44) - 1))
+            weight.append(own)
+        terms, self.terms = np.unique(np.concatenate(found), return_inverse=True)
+        self.weight, self.own = np.concatenate(weight), np.zeros(len(terms), np.float32)
+        self.bounds = np.concatenate(([0], np.cumsum(np.concatenate(counts))))
+        self.totals = np.add.reduceat(self.weight, self.bounds[:-1], dtype=np.float64)
+
+    def similarity(self, one: int, others: np.ndarray) -> np.ndarray:
+        """As the function :func:`similarity`; every text must have a shingle."""
+        own = slice(self.bounds[one], self.bounds[one + 1])
+        self.own[self.terms[own]] = self.weight[own]
+        lengths = self.bounds[others + 1] - self.bounds[others]
+        first = np.cumsum(lengths) - lengths
+        at = np.arange(lengths.sum()) + np.repeat(self.bounds[others] - first, lengths)
+        both = np.add.reduceat(np.minimum(self.own[self.terms[at]], self.weight[at]), first, dtype=np.float64)
+        self.own[self.terms[own]] = 0
+        return both / (self.totals[one] + self.totals[others] - both)
+
+
+def joining_links(table: pa.Table, weights: np.ndarray) -> pa.Table:
+    """Links between the classes of one task of :func:`open_bands`, whose rows also have ``draws`` and ``text``.
+
+    Every pair that could join two classes is verified, but pairs that share an earlier band are left to that one.
+    There are fewer links than classes.
     """
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        drawn = table.column("draws").combine_chunks().flatten().to_numpy().reshape(-1, BANDS * BAND)
-        component = table.column("component").to_numpy()
-        asks, home = (np.flatnonzero(table.column(c).to_numpy()) for c in ("asks", "home"))
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
-        for some in np.array_split(asks, 1 + (len(asks) * len(home) >> 22)) if len(home) else []:
-            same = np.zeros((len(some), len(home)), np.uint8)
-            for own, others in zip(drawn[some].T, drawn[home].T):
-                same += own[:, None] == others
-            same[(same < AGREE * BANDS * BAND) | (component[some][:, None] == component[home])] = 0
-            best = np.argpartition(255 - same, min(partners, len(home)) - 1, axis=1)[:, :partners]
-            row, column = np.nonzero(np.take_along_axis(same, best, 1))
-            found.append((some[row], home[best[row, column]], (np.count_nonzero(same, axis=1) > partners)[row]))
-        one, other, more = map(np.concatenate, zip(*found))
-        node = table.column("node").to_numpy()
-        first, second = np.where(node[one] < node[other], (one, other), (other, one))
-        ids = table.column("doc_id")
-        return pa.table([pa.array(node[second]), ids.take(pa.array(second)), pa.array(node[first]), ids.take(pa.array(first)), pa.array(more)], pair.names)
-
-    kind = texts.schema["doc_id"].dataType
-    pair = StructType().add("node", "long").add("doc_id", kind).add("leader", "long").add("leader_id", kind).add("more", "boolean")
-    return texts.groupBy("band", "block").applyInArrow(compare, pair)
+    table = table.combine_chunks()
+    band = table.column("k")[0].as_py()
+    drawn = table.column("draws").combine_chunks().flatten().to_numpy().reshape(-1, BANDS, BAND)
+    node, component = table.column("node").to_numpy(), table.column("component").to_numpy().copy()
+    asks, home = (np.flatnonzero(table.column(c).to_numpy()) for c in ("asks", "home"))
+    texts, links = None, []
+    for some in np.array_split(asks, 1 + (len(asks) * len(home) >> 20)) if len(home) else []:
+        same, met = np.zeros((len(some), len(home)), np.uint8), np.zeros((len(some), len(home)), bool)
+        for k in range(BANDS):
+            equal = [drawn[some, k, d][:, None] == drawn[home, k, d] for d in range(BAND)]
+            same += np.sum(equal, 0, np.uint8)
+            if k < band:
+                met |= np.logical_and.reduce(equal)
+        same[met | (same < AGREE * BANDS * BAND) | (component[some][:, None] == component[home])] = 0
+        for one in np.flatnonzero(same.any(1)):
+            texts = texts or Shingled(table, weights)
+            # The closest come first: once a link is found, the others of that class need no comparison.
+            others, number = home[np.argsort(same[one])[::-1][: np.count_nonzero(same[one])]], 8
+            one = some[one]
+            while len(others := others[component[others] != component[one]]):
+                now, others, number = others[:number], others[number:], number * 8
+                for other in now[texts.similarity(one, now) >= SIMILARITY]:
+                    if component[other] != component[one]:
+                        links.append((node[one], node[other]))
+                        component[component == component[other]] = component[one]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -211,7 +246,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     # Equal texts are one node; all texts without words are another.
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", text.alias("text"), F.when(text.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(text)).otherwise(0).alias("node"), row_key(F.col("doc_id"), text).alias("row_key"))
+    docs = docs.select("doc_id", text.alias("text"), F.when(text.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(text)).otherwise(0).alias("node"), row_key(F.col("doc_id"), text).alias("row_key"), F.greatest(F.octet_length(text), F.lit(LEAST)).alias("size"))
     weights = shingle_weights(docs)
     folder = scratch_path(spark, "near-duplicates")
 
@@ -223,10 +258,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 rows[i] = row
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in own), pa.array(rows, pa.list_(pa.int32()))], [*own, "draws"])
 
-    own = ["doc_id", "node", "row_key"]
+    own = ["doc_id", "node", "row_key", "size"]
     docs.mapInArrow(sign, extended(docs, own, "draws array<int>")).write.parquet(f"{folder}/documents")
     signed = spark.read.parquet(f"{folder}/documents")
-    signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("draws").alias("draws")).where("draws is not null").write.parquet(f"{folder}/texts")
+    signed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("draws").alias("draws"), F.first("size").alias("size")).where("draws is not null").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
     # Every text meets the first text of each band, and of each two bands in a row: in a band with unrelated texts
@@ -234,7 +269,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     bands = [F.slice("draws", 1 + k * BAND, BAND) for k in range(BANDS)]
     pairs = [F.concat(bands[k], bands[(k + 1) % BANDS]) for k in range(BANDS)]
     keys = F.array(*(F.xxhash64(F.lit(k), band) for k, band in enumerate(bands + pairs)))
-    banded = texts.select("node", F.posexplode(keys).alias("k", "band"))
+    banded = texts.select("node", "size", F.posexplode(keys).alias("k", "band"))
     banded.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").write.parquet(f"{folder}/leaders")
     banded.join(spark.read.parquet(f"{folder}/leaders"), "band").write.parquet(f"{folder}/banded")
     banded = spark.read.parquet(f"{folder}/banded")
@@ -249,40 +284,31 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
             good = similarity(batch.column("text"), batch.column("leader_text"), weights) >= SIMILARITY
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("leader")], ["a", "b"]).filter(pa.array(good))
 
-    def compare(links: DataFrame, turn: int) -> None:
-        """Write those of the links whose whole texts are similar.  Only texts with a link are moved."""
-        # One row has each text: that of the smallest id.
-        linked = links.select("node", "doc_id").union(links.select("leader", "leader_id"))
-        may_be_in(docs.select("doc_id", "text", "node"), linked, ["node", "doc_id"]).write.parquet(f"{folder}/linked-{turn}")
-        whole = spark.read.parquet(f"{folder}/linked-{turn}")
-        leaders = whole.select(F.col("doc_id").alias("leader_id"), F.col("text").alias("leader_text"), F.col("node").alias("leader"))
-        compared = links.join(whole, (links["node"] == whole["node"]) & links["doc_id"].eqNullSafe(whole["doc_id"])).select(links["node"], links["leader"], links["leader_id"], "text")
-        compared = compared.join(leaders, (compared["leader"] == leaders["leader"]) & compared["leader_id"].eqNullSafe(leaders["leader_id"])).select("node", compared["leader"], "text", "leader_text")
-        compared.mapInArrow(verify, "a long, b long").write.parquet(f"{folder}/links-{turn}")
-
-    links.write.parquet(f"{folder}/candidates-0")
-    compare(spark.read.parquet(f"{folder}/candidates-0"), 0)
-    classes = connected_components(spark, spark.read.parquet(f"{folder}/links-0"))
+    links.write.parquet(f"{folder}/candidates")
+    links = spark.read.parquet(f"{folder}/candidates")
+    # Only texts with a link are moved.  One row has each text: that of the smallest id.
+    linked = links.select("node", "doc_id").union(links.select("leader", "leader_id"))
+    may_be_in(docs.select("doc_id", "text", "node"), linked, ["node", "doc_id"]).write.parquet(f"{folder}/linked")
+    whole = spark.read.parquet(f"{folder}/linked")
+    leaders = whole.select(F.col("doc_id").alias("leader_id"), F.col("text").alias("leader_text"), F.col("node").alias("leader"))
+    compared = links.join(whole, (links["node"] == whole["node"]) & links["doc_id"].eqNullSafe(whole["doc_id"])).select(links["node"], links["leader"], links["leader_id"], "text")
+    compared = compared.join(leaders, (compared["leader"] == leaders["leader"]) & compared["leader_id"].eqNullSafe(leaders["leader_id"])).select("node", compared["leader"], "text", "leader_text")
+    compared.mapInArrow(verify, "a long, b long").write.parquet(f"{folder}/links")
+    classes = connected_components(spark, spark.read.parquet(f"{folder}/links"))
 
     # A band of two texts is settled, and texts that share two bands share each of them.
-    banded = banded.where((F.col("n") > 2) & (F.col("k") < BANDS)).select("node", "band")
-    turn, partners, more = 0, PARTNERS, True
-    while more:
-        turn += 1
-        asked = open_bands(banded, classes).join(texts, "node")
-        closest(asked, partners).write.parquet(f"{folder}/closest-{turn}")
-        found = spark.read.parquet(f"{folder}/closest-{turn}")
-        more = found.agg(F.max("more")).first()[0]
-        if more is None:  # no pair is left
-            break
-        compared = spark.read.parquet(*(f"{folder}/candidates-{k}" for k in range(turn))).select("node", "leader")
-        found.drop("more").distinct().join(compared, ["node", "leader"], "left_anti").write.parquet(f"{folder}/candidates-{turn}")
-        compare(spark.read.parquet(f"{folder}/candidates-{turn}"), turn)
-        if not spark.read.parquet(f"{folder}/links-{turn}").isEmpty():
-            classes = connected_components(spark, spark.read.parquet(*(f"{folder}/links-{k}" for k in range(turn + 1))))
-        partners *= GROWTH
-
-    classed = signed.select(*own).join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    banded = banded.where((F.col("n") > 2) & (F.col("k") < BANDS)).select("node", "size", "k", "band")
+    open_bands(banded, classes).write.parquet(f"{folder}/open")
+    opened = spark.read.parquet(f"{folder}/open")
+    asked = opened.select("node").distinct().join(texts, "node").select("node", "doc_id", "draws")
+    whole = may_be_in(docs.select("doc_id", "text", "node"), asked, ["node", "doc_id"]).dropDuplicates(["node", "doc_id"])
+    asked = asked.join(whole, (asked["node"] == whole["node"]) & asked["doc_id"].eqNullSafe(whole["doc_id"])).select(asked["node"], "draws", "text")
+    joining = opened.join(asked, "node").groupBy("band", "ask_block", "home_block").applyInArrow(lambda table: joining_links(table, weights), "a long, b long")
+    joining.write.parquet(f"{folder}/joining")
+    if not spark.read.parquet(f"{folder}/joining").isEmpty():
+        classes = connected_components(spark, spark.read.parquet(f"{folder}/links", f"{folder}/joining"))
+
+    classed = signed.select("doc_id", "node", "row_key").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classed.write.parquet(f"{folder}/classes")
     classed = spark.read.parquet(f"{folder}/classes")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -77,13 +78,20 @@ def test_near_duplicates_are_the_families(spark):
     assert sum(r.kept for r in got.values()) == len(first)
 
 
-def test_differently_edited_copies_match_brute_force(spark):
+def edited_copies(number: int, edits: int) -> list[str]:
     base, texts = prose(9, 200), []
-    for k in range(300):
+    for k in range(number):
         words, draw = list(base), random.Random(k)
-        for at in draw.sample(range(200), 2):
+        for at in draw.sample(range(200), edits):
             words[at] = f"edit{k}at{at}"
         texts.append(" ".join(words))
+    return texts
+
+
+@pytest.mark.parametrize("block", [near_dedup.BLOCK, 100_000])
+def test_differently_edited_copies_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    texts = edited_copies(300, 2)
     docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
     weights, want = near_dedup.shingle_weights(docs), list(range(300))
     for i in range(299):
@@ -94,6 +102,24 @@ def test_differently_edited_copies_match_brute_force(spark):
     assert [got[k] for k in range(300)] == want
 
 
+@pytest.mark.parametrize("edits", [2, 4])
+def test_comparing_a_group_gives_fewer_links_than_texts(edits):
+    """With four edits, most of the pairs stay just under the similarity of a link."""
+    texts, weights = pa.array(edited_copies(200, edits)), np.ones(near_dedup.CELLS, np.float32)
+    _, drawn = near_dedup.draws(*near_dedup.weigh(texts, weights), 200)
+    numbers, yes = np.arange(200), np.ones(200, bool)
+    rows = pa.table({"k": np.zeros(200, np.int32), "node": numbers, "component": numbers, "asks": yes, "home": yes, "draws": [*drawn], "text": texts})
+    links = near_dedup.joining_links(rows, weights).to_pylist()
+    one, other = np.triu_indices(200, 1)
+    close = near_dedup.similarity(texts.take(pa.array(one)), texts.take(pa.array(other)), weights) >= near_dedup.SIMILARITY
+    agree = (drawn[one] == drawn[other]).sum(1) >= near_dedup.AGREE * drawn.shape[1]
+    classes = list(range(200))
+    for a, b in zip(one[close & agree], other[close & agree]):
+        classes = [classes[a] if c == classes[b] else c for c in classes]
+    assert len(links) == 200 - len(set(classes))
+    assert all(classes[link["a"]] == classes[link["b"]] for link in links)
+
+
 def test_near_duplicates_take_odd_rows(spark):
     got = near_duplicates(spark, spark.createDataFrame(odd_rows(), SCHEMA)).collect()
     assert len(got) == len(odd_rows())
