@@ -2,8 +2,10 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stratum.llm import language_model
@@ -113,3 +115,15 @@ def test_likelihoods(spark, monkeypatch):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in count for w in own), len(words))
         assert r.base_score == pytest.approx(base)
     assert sum(r.score - r.base_score for r in got if r.doc_id is not None and r.doc_id < 20) > 20 * 5
+
+
+def test_words_are_looked_up_in_little_memory():
+    texts = [text(lang, seed, 20_000) for lang in SYLLABLES for seed in range(3)] * 20
+    rows = pa.RecordBatch.from_pydict({"_text": texts, "_block": np.arange(len(texts)) % 3})
+    tracemalloc.start()
+    found = {batch["_block"][0].as_py(): set(batch["word"].to_pylist()) for batch in language_model.words_of_blocks(iter([rows]))}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(map(len, texts)) > 15_000_000 and peak < 400 << 20
+    for k in range(3):
+        assert found[k] == set(language_model.tokens(pa.array(texts[k : k + 6 : 3]))[0].tolist())
