@@ -32,6 +32,8 @@ RATIO = 8.0
 ROUNDS, PIECE = 30, 256
 # Words of the training texts that are scored at a time.
 SCORED = 1 << 18
+# Bytes of text whose words are looked up at a time; the chains then run over more texts side by side.
+LOOKED_UP = 1 << 19
 
 
 @dataclass
@@ -206,6 +208,17 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Model | None:
     return fit(words, toxic)
 
 
+def looked_up(model: Model, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The known features of all words in ``_text``, their starts and ends in its bytes, and the number of words before each row's end."""
+    parts, size, words = [], 0, 0
+    for part in slices(iter([batch.select(["_text"])]), "_text", LOOKED_UP):
+        tokens = Tokens.of(part.column("_text"))
+        parts.append((model.find(tokens.features).astype(np.int32), tokens.starts + size, tokens.ends + size, tokens.counts[1:] + words))
+        size, words = size + int(utf8(part.column("_text"))[1][-1]), words + len(tokens.starts)
+    found, starts, ends, counts = (np.concatenate(column) for column in zip(*parts))
+    return found, starts, ends, np.append(0, counts)
+
+
 def score_toxicity(docs: DataFrame, model: Model | None, carry: list[str]) -> DataFrame:
     """The columns in ``carry``, with ``score`` and ``spans`` (start and end of toxic words, in characters).
 
@@ -215,17 +228,17 @@ def score_toxicity(docs: DataFrame, model: Model | None, carry: list[str]) -> Da
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "_text"):
             score, spans = np.zeros(batch.num_rows), [[] for _ in range(batch.num_rows)]
-            tokens = Tokens.of(batch.column("_text")) if model else None
-            if model and len(tokens.starts):
-                chance = model.chances(model.find(tokens.features), tokens.counts)
-                score = np.where(np.diff(tokens.counts) > 0, model.score(chance, tokens.counts), 0.0)
+            found, starts, ends, counts = looked_up(model, batch) if model else (None, [], None, None)
+            if len(starts):
+                chance = model.chances(found, counts)
+                score = np.where(np.diff(counts) > 0, model.score(chance, counts), 0.0)
+                bad = np.flatnonzero(chance >= 0.5)
+                rows = np.searchsorted(counts, bad, "right") - 1
                 data, offsets = utf8(batch.column("_text"))
-                if len(bad := np.flatnonzero(chance >= 0.5)):
-                    characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-                    rows = np.searchsorted(tokens.counts, bad, "right") - 1
-                    for row, start, end in zip(rows, tokens.starts[bad], tokens.ends[bad]):
-                        first = characters[offsets[row]]
-                        spans[row].append({"start": int(characters[start] - first), "end": int(characters[end] - first)})
+                for row in np.unique(rows):
+                    words, first = bad[slice(*np.searchsorted(rows, [row, row + 1]))], offsets[row]
+                    characters = np.concatenate(([0], np.cumsum((data[first : offsets[row + 1]] & 0xC0) != 0x80)))
+                    spans[row] = [{"start": int(characters[a - first]), "end": int(characters[b - first])} for a, b in zip(starts[words], ends[words])]
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carry), pa.array(score), pa.array(spans, kind)], [*carry, "score", "spans"])
 

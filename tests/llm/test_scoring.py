@@ -11,7 +11,7 @@ import pytest
 from stratum.llm import language_model
 from stratum.llm.chains import Chains, pieces
 from stratum.llm.language import identify_languages, learn_languages
-from stratum.llm.toxicity import learn_toxicity, score_toxicity
+from stratum.llm.toxicity import Model, Tokens, learn_toxicity, looked_up, score_toxicity
 
 # Syllables of two made-up languages.
 SYLLABLES = {"aa": "ka to mi ra su ne".split(), "bb": "sch über plö gwin thro wux".split()}
@@ -60,6 +60,21 @@ def test_toxic_words_are_found_in_new_texts(spark):
     assert got[900].score == got[901].score == 0
 
 
+def test_scoring_toxicity_takes_little_memory():
+    # A made-up insult among words that the model does not know, in as much text as is scored at a time.
+    words = Tokens.of(pa.array(["grobbel"])).features
+    model = Model(np.sort(words[0]), np.full(words.shape[1], 3.0), -5.0, np.array([0.9, 0.1]), np.array([[0.8, 0.1], [0.05, 0.05]]), np.array([0.0, 1.0, -1.0]))
+    rows = pa.RecordBatch.from_pydict({"_text": ["é " + text("aa", i, 300) + " grobbel" for i in range(2000)]})
+    tracemalloc.start()
+    found, starts, ends, counts = looked_up(model, rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    last = [rows.column(0)[i].as_py().encode() for i in (0, 1999)]
+    assert peak < 100 << 20 and len(counts) == 2001 and counts[-1] == len(found) == 2000 * 302
+    assert ends[counts[1] - 1] == len(last[0]) and ends[-1] - starts[-1] == len("grobbel")
+    assert (found[counts[1:] - 1] < len(model.known)).all()
+
+
 def test_few_toxic_labels_among_thousands_are_used(spark):
     # An insult made up for the test, in five of 4,000 labelled texts.
     rows = [(i, text("aa", i, 20) + f" before{'abcde'[i // 800]} grobbel" * (i % 800 == 267)) for i in range(4000)]
