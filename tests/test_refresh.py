@@ -1,15 +1,18 @@
 """Invariants of the run-by-run refresh on the first runs of the smallest tables."""
 
+import datetime as dt
+from dataclasses import replace
+
 import pandas as pd
 from pyspark.sql import functions as F
 
-from stratum.operators.quality import Check
+from stratum.operators.quality import Check, run_checks, run_checks_by_run
 from stratum.plans import models as M
 from stratum.plans.layers import raw_logs, replay
 from stratum.plans.pipeline import CHECK_REPORT, FACT, MART, Refresh, Run, dim_name, silver_name, snapshot_name
 from stratum.schemas import ENTITIES, HOSTS
 from stratum.session import scratch_path
-from stratum.sources.warehouse import Warehouse
+from stratum.sources.warehouse import History, Warehouse
 
 RUNS = 12
 
@@ -137,9 +140,30 @@ def test_runs_that_are_due_at_once_store_what_single_runs_store(spark, data_root
     for name in (*names, FACT, MART, CHECK_REPORT):
         assert _same(one_by_one.read(name), at_once.read(name)), name
         assert one_by_one.mark(name) == at_once.mark(name), name
-    for name in (*names, FACT):
+    for name in (*names, FACT, MART):
         for version in (2, 5):
             assert _same(one_by_one.read(name, version), at_once.read(name, version)), name
+    # One job wrote the marts of all runs.
+    marts = [at_once.state(MART, version) for version in range(1, at_once.version(MART) + 1)]
+    assert len(marts) > 5 and len({part.folder.partition("/")[0] for mart in marts for part in mart.parts}) == 1
+
+
+def test_checks_of_many_runs_equal_those_of_each_run(spark):
+    hours = [dt.datetime(2026, 1, 1, h) for h in range(4)]
+    span = lambda first, last: (hours[first], None if last is None else hours[last])
+    # Values repeat in some of the runs only, parents come late, and a row is replaced by one without a value.
+    children = [(1, *span(0, 2)), (1, *span(1, None)), (1, *span(2, 3)), (2, *span(0, 1)), (None, *span(1, None)), (3, *span(2, None)), (3, *span(2, None))]
+    parents = [(1, *span(1, 3)), (1, *span(3, None)), (2, *span(2, None))]
+    schema = "id int, _since timestamp_ntz, _until timestamp_ntz"
+    stored = {"child": children, "parent": parents, "late": [(7, *span(3, None))]}
+    histories = {name: History(spark.createDataFrame(rows, schema), hours[0]) for name, rows in stored.items()}
+    checks = [Check("unique", "child", "id"), Check("not_null", "child", "id"), Check("not_empty", "late")]
+    checks = [replace(c, rule_id=i) for i, c in enumerate([*checks, Check("relationships", "child", "id", "parent", "id")])]
+    got = run_checks_by_run(checks, {name: h.standing(hours, "runs") for name, h in histories.items()}, "runs", len(hours))
+    for hour, report in zip(hours, got):
+        stood = lambda rows: [(i,) for i, since, until in rows if since <= hour and (until is None or until > hour)]
+        tables = {name: spark.createDataFrame(stood(rows), "id int") for name, rows in stored.items()}
+        assert sorted(report) == sorted(tuple(r) for r in run_checks(checks, tables).collect())
 
 
 def test_replaying_a_log_takes_no_job_per_load(spark, data_root):
